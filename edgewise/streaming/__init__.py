@@ -1,0 +1,7 @@
+"""Stream processing.
+
+Every job in edgewise is a bounded batch job over a complete edge or rating
+table: ranks and factors are defined over the whole graph after a fixed
+number of rounds, so there is no incremental or windowed form to offer here.
+The package exists so that the layout stays uniform; it exports nothing.
+"""
