@@ -68,7 +68,7 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
-               cut_every: int = 10, until: Callable[[DataFrame], bool] | None = None,
+               cut_every: int = 1, until: Callable[[DataFrame], bool] | None = None,
                cut_last: bool = True) -> DataFrame:
     """Apply ``step(state, i)`` for i in [first, rounds) and return the final state.
 
@@ -125,7 +125,7 @@ def load_round(spark: SparkSession, folder: str, round_no: int) -> DataFrame:
 
 
 def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame], step: Step,
-              rounds: int, *, save_every: int = 50, cut_every: int = 10,
+              rounds: int, *, save_every: int = 50, cut_every: int = 1,
               stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None
               ) -> tuple[DataFrame, int]:
     """Restartable loop: resume from the last saved round in ``folder``.

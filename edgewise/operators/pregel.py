@@ -35,7 +35,7 @@ Agg = Callable[[Column], Column]
 def pregel(edges: DataFrame, vertices: DataFrame, *, max_iter: int, send: Column,
            vprog: dict[str, Column], direction: str = "either",
            send_when: Column | None = None, merge: Agg = F.sum,
-           partitions: int | None = None, cut_every: int = 2) -> DataFrame:
+           partitions: int | None = None, cut_every: int = 1) -> DataFrame:
     """Run supersteps; returns the vertex table with its final state columns.
 
     ``vertices``: ``id`` plus state columns. ``vprog`` maps each state column

@@ -82,7 +82,7 @@ def trustrank_step(w: DataFrame, reset: float = RESET, on_no_message: str = "kee
 
 
 def pagerank(edges: DataFrame, rounds: int = 20, reset: float = RESET,
-             partitions: int | None = None, cut_every: int = 10) -> DataFrame:
+             partitions: int | None = None, cut_every: int = 1) -> DataFrame:
     """Static PageRank after a fixed number of rounds: (id, rank)."""
     n = partitions or default_partitions(edges.sparkSession)
     w = weighted_edges(edges, n)
@@ -96,7 +96,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, reset: float = RESET,
 
 def trustrank(edges: DataFrame, seeds: DataFrame, rounds: int = 20, reset: float = RESET,
               on_no_message: str = "keep", partitions: int | None = None,
-              cut_every: int = 2) -> DataFrame:
+              cut_every: int = 1) -> DataFrame:
     """Score-biased rank: (id, rank). ``seeds`` is (id, score).
 
     A round reads the previous state twice (messages and update), so the
@@ -114,7 +114,7 @@ def trustrank(edges: DataFrame, seeds: DataFrame, rounds: int = 20, reset: float
 
 def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFrame | None = None,
                    reset: float = RESET, save_every: int = 50, stop_after: int | None = None,
-                   partitions: int | None = None, cut_every: int = 2) -> tuple[DataFrame, int]:
+                   partitions: int | None = None, cut_every: int = 1) -> tuple[DataFrame, int]:
     """PageRank (or TrustRank with ``seeds``) that saves its state to ``folder``
     every ``save_every`` rounds and resumes from the last saved round.
 
