@@ -112,3 +112,26 @@ def partition_edges(edges: DataFrame, strategy: str = "canonical", n: int | None
     else:
         raise ValueError(f"unknown partition strategy {strategy!r}")
     return edges.repartition(n, *keys)
+
+
+def dense_index(df: DataFrame, name: str = "index") -> DataFrame:
+    """``df`` with a dense 0-based row number ``name`` (bigint), computed without a global sort.
+
+    ``monotonically_increasing_id`` carries the partition in its upper bits
+    and the position in its lower 33 bits; per-partition row counts (one row
+    per partition, so their size is bounded by the partition count, never by
+    the data) give each partition its start offset. The numbered rows are
+    checkpointed so that a recomputed partition cannot renumber them.
+    """
+    from edgewise.operators.iterate import cut
+    from pyspark.sql import Window
+
+    tagged = cut(df.withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_off"))
+    offsets = offsets.select("_p", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_p"), 33)
+    return (tagged.join(F.broadcast(offsets), part == F.col("_p"))
+            .select(*df.columns, (F.col("_off") + local).alias(name)))
