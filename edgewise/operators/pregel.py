@@ -27,7 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import cut, default_partitions, materialize
+from edgewise.operators.iterate import cut, materialize, partitions_for
 
 Agg = Callable[[Column], Column]
 
@@ -44,7 +44,7 @@ def pregel(edges: DataFrame, vertices: DataFrame, *, max_iter: int, send: Column
     if direction not in ("out", "either"):
         raise ValueError(f"direction must be 'out' or 'either', not {direction!r}")
     spark = edges.sparkSession
-    n = partitions or default_partitions(spark)
+    n = partitions or partitions_for(edges)
     state_cols = [c for c in vertices.columns if c != "id"]
     sends = F.lit(True) if send_when is None else send_when
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from edgewise.functions import vectors as vec
 from edgewise.functions.standins import implicit_vector, mod97_vector
 from edgewise.operators.graph import vertex_ids
-from edgewise.operators.iterate import cut, default_partitions, materialize, run_rounds, run_saved
+from edgewise.operators.iterate import cut, materialize, partitions_for, run_rounds, run_saved
 from edgewise.operators.messages import aggregate_messages
 from edgewise.operators.solve import solve_spd
 
@@ -45,7 +45,13 @@ D = 8
 
 
 def clamp(x: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
+    """min(max(x, lo), hi) with null and NaN passed through.
+
+    Spark's ``greatest`` skips nulls and orders NaN above every number, so
+    both cases are handled first: a missing value stays missing and a
+    diverged (NaN) prediction stays NaN.
+    """
+    return F.when(x.isNull() | F.isnan(x), x).otherwise(F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
 def initial_factors(edges: DataFrame, d: int = D) -> DataFrame:
@@ -61,7 +67,7 @@ class RatingLayout:
     """Rating edges cached once partitioned by src and once by dst."""
 
     def __init__(self, edges: DataFrame, partitions: int | None = None):
-        self.n = partitions or default_partitions(edges.sparkSession)
+        self.n = partitions or partitions_for(edges)
         base = edges.select("src", "dst", "rating")
         self.by_src = materialize(base.repartition(self.n, "src"))
         self.by_dst = materialize(base.repartition(self.n, "dst"))
@@ -85,7 +91,10 @@ def prediction(u: Column, q: Column, d: int, lo: float, hi: float) -> Column:
 def sgd_updates(trip: DataFrame, d: int, gamma: float, lam: float, lo: float, hi: float) -> DataFrame:
     """Summed per-vertex updates (id, g0..g{d-1}) from triplets with src_f and dst_f."""
     u, q = F.col("src_f"), F.col("dst_f")
-    err = F.col("rating") - prediction(u, q, d, lo, hi)
+    # The error is computed once per edge; the 2d messages read it as a column.
+    trip = trip.select("src", "dst", "src_f", "dst_f",
+                       (F.col("rating") - prediction(u, q, d, lo, hi)).alias("_err"))
+    err = F.col("_err")
     to_src = {f"g{k}": F.lit(gamma) * (err * q.getItem(k) - F.lit(lam) * u.getItem(k)) for k in range(d)}
     to_dst = {f"g{k}": F.lit(gamma) * (err * u.getItem(k) - F.lit(lam) * q.getItem(k)) for k in range(d)}
     return aggregate_messages(trip, to_src=to_src, to_dst=to_dst)
@@ -109,7 +118,7 @@ def sgd(edges: DataFrame, rounds: int = 3, d: int = D, gamma: float = 0.001, lam
     """Full-batch gradient factorization: (id, factors) for every vertex."""
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out = run_rounds(state, sgd_step(layout, d, gamma, lam, lo, hi), rounds)
+    out, _ = run_rounds(state, sgd_step(layout, d, gamma, lam, lo, hi), rounds)
     layout.release()
     return out
 
@@ -156,7 +165,7 @@ def als(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
     """Alternating least squares with ridge lam * own rating count: (id, factors)."""
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out = run_rounds(state, als_step(layout, d, lam), rounds)
+    out, _ = run_rounds(state, als_step(layout, d, lam), rounds)
     layout.release()
     return out
 
@@ -217,7 +226,9 @@ def svdpp_updates(trip: DataFrame, mu: float, d: int = D, lo: float = 0.0, hi: f
     p, u2, bu, nu = F.col("u_v1"), F.col("u_v2"), F.col("u_bias"), F.col("u_norm")
     q, y, bi = F.col("i_v1"), F.col("i_v2"), F.col("i_bias")
     pred = clamp(F.lit(mu) + bu + bi + vec.dot(q, u2, d), lo, hi)
-    err = F.col("rating") - pred
+    trip = trip.select("src", "dst", "u_v1", "u_v2", "u_bias", "u_norm", "i_v1", "i_v2", "i_bias",
+                       (F.col("rating") - pred).alias("_err"))
+    err = F.col("_err")
     g2, g7 = F.lit(gamma2), F.lit(gamma7)
     upd_y = [g2 * (err * nu * q.getItem(k) - g7 * y.getItem(k)) for k in range(d)]
     to_src = {**{f"p{k}": g2 * (err * q.getItem(k) - g7 * p.getItem(k)) for k in range(d)},
@@ -258,7 +269,7 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
     layout = RatingLayout(edges, partitions)
     mu = mean_rating(layout.by_src)
     state = materialize(layout.place(svdpp_initial(layout.by_src, mu, d)))
-    out = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds)
+    out, _ = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds)
     layout.release()
     return out, mu
 
@@ -267,13 +278,56 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
 # Restartable long runs
 
 
+def largest_change(new: DataFrame, old: DataFrame, columns: list[str]) -> float:
+    """Largest absolute difference of any state value between two states.
+
+    Array columns are compared component by component. NaN against NaN and
+    equal infinities count as unchanged; NaN against a number counts as an
+    infinite change.
+    """
+    a = new.select("id", *[F.col(c).alias(f"_n_{c}") for c in columns])
+    b = old.select("id", *[F.col(c).alias(f"_o_{c}") for c in columns])
+    j = a.join(b, "id")
+    types = dict(new.dtypes)
+
+    def diff(x: Column, y: Column) -> Column:
+        same = (x == y) | (F.isnan(x) & F.isnan(y))
+        return F.when(same, F.lit(0.0)).otherwise(F.coalesce(F.abs(x - y), F.lit(float("inf"))))
+
+    parts = []
+    for c in columns:
+        x, y = F.col(f"_n_{c}"), F.col(f"_o_{c}")
+        if types[c].startswith("array"):
+            parts.append(F.array_max(F.zip_with(x, y, diff)))
+        else:
+            parts.append(diff(x, y))
+    worst = parts[0] if len(parts) == 1 else F.greatest(*parts)
+    out = j.agg(F.max(worst).alias("m")).first()["m"]
+    return 0.0 if out is None else float(out)
+
+
+def drift_settled(columns: list[str], rounds: int, tol: float):
+    """Stop rule for runs whose per-round change is bounded and not growing.
+
+    Fires when the largest change of the last round times the rounds still
+    to go is at most ``tol``. It is sound when each round's update is a
+    tiny multiple of bounded quantities (SVD++ with learning rates around
+    1e-40): a round then moves no value by more than about the last change.
+    """
+    def settled(new: DataFrame, old: DataFrame, done: int) -> bool:
+        return largest_change(new, old, columns) * (rounds - done) <= tol
+    return settled
+
+
 def saved_factor_run(model: str, edges: DataFrame, folder: str, rounds: int, *, d: int = D,
                      save_every: int = 50, stop_after: int | None = None,
-                     partitions: int | None = None, **params) -> tuple[DataFrame, int, float | None]:
+                     partitions: int | None = None, settle_tol: float | None = None,
+                     **params) -> tuple[DataFrame, int, float | None]:
     """Run ``model`` ('sgd' | 'als' | 'svdpp') saving state to ``folder`` every
     ``save_every`` rounds; a restart resumes at the last saved round.
 
-    Returns (state, rounds done, mu or None).
+    ``settle_tol`` enables ``drift_settled`` (only for settings where its
+    premise holds). Returns (state, rounds done, mu or None).
     """
     spark = edges.sparkSession
     layout = RatingLayout(edges, partitions)
@@ -295,8 +349,10 @@ def saved_factor_run(model: str, edges: DataFrame, folder: str, rounds: int, *,
         step = svdpp_step(layout, mu, d, lo, hi, **params)
     else:
         raise ValueError(f"unknown model {model!r}")
+    columns = ["v1", "v2", "bias"] if model == "svdpp" else ["factors"]
+    settled = None if settle_tol is None else drift_settled(columns, rounds, settle_tol)
     state, done = run_saved(spark, folder, initial, step, rounds, save_every=save_every,
-                            stop_after=stop_after, prepare=layout.place)
+                            stop_after=stop_after, prepare=layout.place, settled=settled)
     layout.release()
     return state, done, mu
 

@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 
 JOB_ROUNDS = 2000
 D = factor.D
+# Largest change the skipped rounds may still make to any value when a job stops early.
+SETTLE_TOL = 1e-12
 
 
 def _load_follow_graph(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -45,11 +47,18 @@ def _load_follow_graph(spark: SparkSession, data_dir: str, folder: str) -> DataF
 
 
 def pagerank_job(spark: SparkSession, data_dir: str, folder: str | None = None,
-                 rounds: int = JOB_ROUNDS, save_every: int = 100) -> DataFrame:
-    """Edge-list text -> validated follow multigraph -> static PageRank -> rank table (id, rank)."""
+                 rounds: int = JOB_ROUNDS, save_every: int = 100,
+                 settle_tol: float | None = SETTLE_TOL) -> DataFrame:
+    """Edge-list text -> validated follow multigraph -> static PageRank -> rank table (id, rank).
+
+    Static PageRank contracts, so once the remaining rounds provably cannot
+    move any rank by more than ``settle_tol`` the job stops and writes the
+    state as the result of all ``rounds`` (``settle_tol=None`` runs every round).
+    """
     folder = folder or scratch_folder(spark, "pagerank-job")
     edges = _load_follow_graph(spark, data_dir, folder)
-    state, done = rank.saved_rank_run(edges, f"{folder}/state", rounds, save_every=save_every)
+    state, done = rank.saved_rank_run(edges, f"{folder}/state", rounds, save_every=save_every,
+                                      settle_tol=settle_tol)
     log.info("pagerank job: %d rounds done", done)
     return write_and_read_back(state.select("id", "rank"), f"{folder}/result")
 
@@ -94,16 +103,25 @@ def als_job(spark: SparkSession, data_dir: str, folder: str | None = None,
 
 
 SVDPP_JOB_RATE = 1e-40
+# Rates at or below this make every SVD++ update vanishingly small next to the state,
+# the premise of the drift stop rule.
+TINY_RATE = 1e-20
 
 
 def svdpp_job(spark: SparkSession, data_dir: str, folder: str | None = None,
               rounds: int = JOB_ROUNDS, save_every: int = 100, rate: float = SVDPP_JOB_RATE) -> DataFrame:
-    """Ratings text -> SVD++ (d = 8, every learning rate ``rate``, clamp 0..5) -> model table."""
+    """Ratings text -> SVD++ (d = 8, every learning rate ``rate``, clamp 0..5) -> model table.
+
+    With tiny rates the updates barely move the state after the first user
+    refresh; the run stops once the last round's largest change times the
+    rounds left is below ``SETTLE_TOL`` (``factor.drift_settled``).
+    """
     folder = folder or scratch_folder(spark, "svdpp-job")
     edges = _load_rating_graph(spark, data_dir, folder)
     state, done, mu = factor.saved_factor_run(
         "svdpp", edges, f"{folder}/state", rounds, d=D, save_every=save_every, lo=0.0, hi=5.0,
-        gamma1=rate, gamma2=rate, gamma6=rate, gamma7=rate)
+        gamma1=rate, gamma2=rate, gamma6=rate, gamma7=rate,
+        settle_tol=SETTLE_TOL if rate <= TINY_RATE else None)
     log.info("svdpp job: %d rounds done", done)
     model = state.select(F.col("id").alias("vertex_id"), "v1", "v2", "bias", "norm",
                          F.lit(mu).cast("double").alias("mu"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.graph import edge_weights, vertex_ids
-from edgewise.operators.iterate import (default_partitions, materialize, run_rounds,
+from edgewise.operators.iterate import (materialize, partitions_for, run_rounds,
                                         run_saved)
 from edgewise.operators.pregel import pregel
 
@@ -84,11 +84,11 @@ def trustrank_step(w: DataFrame, reset: float = RESET, on_no_message: str = "kee
 def pagerank(edges: DataFrame, rounds: int = 20, reset: float = RESET,
              partitions: int | None = None, cut_every: int = 1) -> DataFrame:
     """Static PageRank after a fixed number of rounds: (id, rank)."""
-    n = partitions or default_partitions(edges.sparkSession)
+    n = partitions or partitions_for(edges)
     w = weighted_edges(edges, n)
     base = materialize(vertex_ids(edges).repartition(n, "id"))
     state = base.select("id", F.lit(reset).alias("rank"))
-    out = run_rounds(state, pagerank_step(w, base, reset), rounds, cut_every=cut_every)
+    out, _ = run_rounds(state, pagerank_step(w, base, reset), rounds, cut_every=cut_every)
     w.unpersist()
     base.unpersist()
     return out
@@ -103,25 +103,53 @@ def trustrank(edges: DataFrame, seeds: DataFrame, rounds: int = 20, reset: float
     logical plan doubles per round until the next cut; the default cuts every
     second round.
     """
-    n = partitions or default_partitions(edges.sparkSession)
+    n = partitions or partitions_for(edges)
     w = weighted_edges(edges, n)
     state = materialize(trust_scores(vertex_ids(edges), seeds).repartition(n, "id")
                         .select("id", F.lit(RESET).alias("rank"), "score"))
-    out = run_rounds(state, trustrank_step(w, reset, on_no_message), rounds, cut_every=cut_every)
+    out, _ = run_rounds(state, trustrank_step(w, reset, on_no_message), rounds, cut_every=cut_every)
     w.unpersist()
     return out.select("id", "rank")
 
 
+def rank_change(new: DataFrame, old: DataFrame) -> float:
+    """L1 norm of the rank difference between two states over the same vertices."""
+    diff = new.select("id", F.col("rank").alias("_n")).join(old.select("id", F.col("rank").alias("_o")), "id")
+    total = diff.agg(F.sum(F.abs(F.col("_n") - F.col("_o"))).alias("d")).first()["d"]
+    return float("inf") if total is None else float(total)
+
+
+def pagerank_settled(tol: float, reset: float = RESET):
+    """Stop rule for static PageRank with a proven bound.
+
+    One round maps a difference x to (1 - reset) * P x, and P never grows the
+    L1 norm (each source spreads its value over its out-edges, sinks drop
+    it), so successive changes shrink by at least (1 - reset). If the last
+    round changed the state by delta in L1, every later round together
+    changes it by at most delta * (1 - reset) / reset, and so does any single
+    vertex. The rule fires when that bound is below ``tol``.
+    """
+    def settled(new: DataFrame, old: DataFrame, _done: int) -> bool:
+        delta = rank_change(new, old)
+        return delta * (1.0 - reset) / reset <= tol
+    return settled
+
+
 def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFrame | None = None,
                    reset: float = RESET, save_every: int = 50, stop_after: int | None = None,
-                   partitions: int | None = None, cut_every: int = 1) -> tuple[DataFrame, int]:
+                   partitions: int | None = None, cut_every: int = 1,
+                   settle_tol: float | None = None) -> tuple[DataFrame, int]:
     """PageRank (or TrustRank with ``seeds``) that saves its state to ``folder``
     every ``save_every`` rounds and resumes from the last saved round.
 
-    Returns (id, rank) and the number of rounds done.
+    With ``settle_tol`` (PageRank only) the run ends as soon as the remaining
+    rounds provably cannot move any rank by more than ``settle_tol``; see
+    ``pagerank_settled``. Returns (id, rank) and the number of rounds done.
     """
+    if settle_tol is not None and seeds is not None:
+        raise ValueError("the settle rule holds for static PageRank only")
     spark = edges.sparkSession
-    n = partitions or default_partitions(spark)
+    n = partitions or partitions_for(edges)
     w = weighted_edges(edges, n)
     base = materialize(vertex_ids(edges).repartition(n, "id"))
     if seeds is None:
@@ -135,7 +163,8 @@ def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFra
         step = trustrank_step(w, reset, "keep")
     state, done = run_saved(spark, folder, initial, step, rounds, save_every=save_every,
                             cut_every=cut_every, stop_after=stop_after,
-                            prepare=lambda s: s.repartition(n, "id"))
+                            prepare=lambda s: s.repartition(n, "id"),
+                            settled=None if settle_tol is None else pagerank_settled(settle_tol, reset))
     w.unpersist()
     base.unpersist()
     return state.select("id", "rank"), done
