@@ -17,6 +17,7 @@ round back and performs only the missing rounds.
 from __future__ import annotations
 
 import logging
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -31,10 +32,19 @@ Step = Callable[[DataFrame, int], DataFrame]
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints."""
+    """The shared folder the session names for checkpoints.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    can reach; it is an error to leave it unset there. A local-mode session
+    without the setting (a notebook or a test) gets a fresh folder of its own
+    under the system temporary folder, recorded in the session.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and spark.sparkContext.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="edgewise-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", d)
         if d:
             spark.sparkContext.setCheckpointDir(d)
     if not d:
