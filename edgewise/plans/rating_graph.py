@@ -24,7 +24,7 @@ from edgewise.functions import vectors as vec
 from edgewise.functions.standins import implicit_vector, mod97_vector
 from edgewise.operators.graph import degree_table, dense_index, vertex_ids
 from edgewise.operators.iterate import scratch_folder
-from edgewise.operators.messages import triplets
+from edgewise.operators.messages import aggregate_messages, triplets
 from edgewise.plans import factor
 from edgewise.sources.sink import write_and_read_back
 from edgewise.sources.tables import (decode_vertex, item_vertex, rating_edges, rating_probes,
@@ -221,6 +221,35 @@ from t group by src
 """
 
 
+def agg_vec_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex: edge count and elementwise sum of the start vectors at the other end of its edges.
+
+    Every rating edge sends one vector message each way (the item's vector to
+    the user, the user's to the item); the two sides are stacked into one
+    message frame and summed with a single grouped aggregate, which Spark
+    combines map-side before the shuffle.
+    """
+    e = rating_edges(spark, data_dir)
+    trip = _with_factors(e)
+    msgs = {f"f{k}": F.col("dst_f").getItem(k) for k in range(D)}
+    back = {f"f{k}": F.col("src_f").getItem(k) for k in range(D)}
+    msgs["n"] = back["n"] = F.lit(1)
+    agg = aggregate_messages(trip, to_src=msgs, to_dst=back)
+    return agg.select(F.col("id").alias("vertex_id"), F.col("n").cast("bigint").alias("n"),
+                      vec.pack("f", D).alias("fsum"))
+
+
+AGG_VEC_BOTH_SQL = f"""
+with {_EDGES_SQL},
+m as (select src as id, {_vector_sql('dst')} as f from e
+      union all
+      select dst as id, {_vector_sql('src')} as f from e)
+select id as vertex_id, count(*) as n,
+       [{", ".join(f"sum(f[{k + 1}])" for k in range(D))}] as fsum
+from m group by id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Gradient factorization
 
