@@ -170,6 +170,53 @@ def als(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
     return out
 
 
+def solve_against_old(eqs: DataFrame, old: DataFrame, reg: Column, d: int = D) -> DataFrame:
+    """The original program's least-squares update, kept for reproducing its runs.
+
+    Three departures from textbook ALS define it: the system is solved
+    against the vertex's old vector instead of b = sum r*x; the ridge ``reg``
+    is added to every entry of the first matrix row (and, by symmetry, the
+    first column) instead of the diagonal; and a singular system leaves the
+    old vector in place. Only vertices with equations are returned.
+    """
+    j = old.select("id", F.col("factors").alias("_old")).join(eqs, "id")
+    first_row = [F.col("a").getItem(k) + reg for k in range(d)]
+    rest = [F.col("a").getItem(k) for k in range(d, vec.upper_size(d))]
+    a = F.array(*first_row, *rest)
+    y = solve_spd(a, F.col("_old"), F.lit(0.0))
+    return j.select("id", F.coalesce(y, F.col("_old")).alias("factors"))
+
+
+def als_as_written_step(layout: RatingLayout, d: int = D, lam: float = 0.01
+                        ) -> Callable[[DataFrame, int], DataFrame]:
+    """One round of the original update: items (ridge lam * out-degree = 0), then users
+    (ridge lam * ratings given) from the new items; see ``solve_against_old``."""
+    def step(state: DataFrame, _i: int) -> DataFrame:
+        is_user = F.pmod(F.col("id"), F.lit(2)) == 0
+        users, items_old = state.where(is_user), state.where(~is_user)
+        item_eqs = normal_equations(layout.by_src, users, "item", d)
+        items = cut(solve_against_old(item_eqs, items_old, F.lit(0.0), d))
+        user_eqs = normal_equations(layout.by_dst, items, "user", d)
+        new_users = solve_against_old(user_eqs, users, F.lit(lam) * F.col("n"), d)
+        return items.unionByName(new_users)
+    return step
+
+
+def als_as_written(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
+                   partitions: int | None = None) -> DataFrame:
+    """The original ALS loop with its update rule as written: (id, factors).
+
+    Item systems carry no ridge and are solved against the old vector, so
+    items with fewer than d ratings have rank-deficient systems whose result
+    depends on floating-point round-off; use ``als`` for a model.
+    """
+    layout = RatingLayout(edges, partitions)
+    state = materialize(layout.place(initial_factors(edges, d)))
+    out, _ = run_rounds(state, als_as_written_step(layout, d, lam), rounds)
+    layout.release()
+    return out
+
+
 # ---------------------------------------------------------------------------
 # SVD++
 

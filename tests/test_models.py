@@ -154,3 +154,18 @@ def test_job_resumes_from_saved_round(spark, small_dir, text_rating_edges, tmp_p
     assert done == 9
     got = state.select(state["id"].alias("vertex_id"), "factors")
     assert_same_rows(got, brute.sgd(text_rating_edges, 9), ["vertex_id"], rel=1e-9)
+
+
+def test_als_as_written_matches_brute_force(spark):
+    from edgewise.plans import factor
+    # Small made-up rating graph: users 2u, items 2i+1, a repeated rating and a heavy user.
+    rows = [(0, 1, 4.0), (0, 3, 2.5), (0, 5, 1.0), (2, 1, 3.0), (2, 3, 5.0), (2, 7, 0.5),
+            (4, 5, 4.5), (4, 7, 2.0), (4, 1, 1.5), (4, 1, 1.5), (6, 3, 3.5), (6, 5, 2.0),
+            (6, 7, 4.0), (6, 1, 5.0), (8, 7, 1.0), (8, 3, 4.0)]
+    pdf = pd.DataFrame(rows, columns=["src", "dst", "rating"])
+    edges = spark.createDataFrame(pdf, "src bigint, dst bigint, rating double")
+    # Solving against the old vector lets values grow by orders of magnitude per round, and from
+    # the second round on some systems are singular up to round-off, where summation order decides
+    # between a solution and keeping the old vector; so one round is compared.
+    got = factor.als_as_written(edges, rounds=1, d=2, lam=0.01)
+    assert_same_rows(got, brute.als_as_written(pdf, 1, 2, 0.01), ["id"], rel=1e-7, abs_=1e-9)
