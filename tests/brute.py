@@ -1,7 +1,7 @@
 """Plain numpy versions of the iterative models, written directly from their definitions.
 
 They loop over every round on whole arrays, with no partitioning, early stop or
-join, and serve as independent references for the Spark jobs on small tables.
+join, and serve as independent checks of the Spark jobs on small tables.
 """
 
 from __future__ import annotations
