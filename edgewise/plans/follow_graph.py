@@ -287,6 +287,18 @@ def follow_pagerank(spark: SparkSession, data_dir: str, rounds: int = RANK_ROUND
     return rank.pagerank(follow_edges(spark, data_dir), rounds)
 
 
+def follow_pagerank_distinct(spark: SparkSession, data_dir: str, rounds: int = RANK_ROUNDS) -> DataFrame:
+    """Static PageRank over the cleaned follow graph: one edge per distinct (src, dst), no self-follows.
+
+    Repeated loads and re-follows then count once, and an account cannot
+    raise its own rank. Accounts whose only follow is a self-follow are not
+    vertices of the cleaned graph.
+    """
+    e = follow_edges(spark, data_dir)
+    cleaned = e.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    return rank.pagerank(cleaned, rounds)
+
+
 def follow_trustrank(spark: SparkSession, data_dir: str, rounds: int = RANK_ROUNDS) -> DataFrame:
     """TrustRank with seed scores as prior; vertices without in-edges grow by 0.15 * score a round."""
     return rank.trustrank(follow_edges(spark, data_dir), trust_seeds(spark, data_dir), rounds)
@@ -391,6 +403,10 @@ def _superstep_sql(steps: int, start: float, direction: str, tol: float | None,
 
 FOLLOW_PAGERANK_SQL = _rank_rounds_sql(RANK_ROUNDS, None)
 FOLLOW_TRUSTRANK_SQL = _rank_rounds_sql(RANK_ROUNDS, "keep")
+FOLLOW_PAGERANK_DISTINCT_SQL = (
+    _rank_rounds_sql(RANK_ROUNDS, None)
+    .replace("from follows", "from g")
+    .replace("with ", "with g as materialized (select distinct src, dst from follows where src <> dst),\n", 1))
 FOLLOW_TRUSTRANK_TEXTBOOK_SQL = _rank_rounds_sql(RANK_ROUNDS, "zero")
 FOLLOW_PAGERANK_RESUMED_SQL = (f"select id, rank, {RANK_ROUNDS}::int as rounds_done from "
                                f"({_rank_rounds_sql(RANK_ROUNDS, None)}) r")

@@ -27,6 +27,7 @@ CASES = [
     (fg.follow_in_out_ratio, fg.FOLLOW_IN_OUT_RATIO_SQL, ["id"]),
     (fg.follow_trust_scores, fg.FOLLOW_TRUST_SCORES_SQL, ["id"]),
     (fg.follow_pagerank, fg.FOLLOW_PAGERANK_SQL, ["id"]),
+    (fg.follow_pagerank_distinct, fg.FOLLOW_PAGERANK_DISTINCT_SQL, ["id"]),
     (fg.follow_trustrank, fg.FOLLOW_TRUSTRANK_SQL, ["id"]),
     (fg.follow_trustrank_textbook, fg.FOLLOW_TRUSTRANK_TEXTBOOK_SQL, ["id"]),
     (fg.follow_pagerank_resumed, fg.FOLLOW_PAGERANK_RESUMED_SQL, ["id"]),
