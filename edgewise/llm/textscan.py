@@ -45,11 +45,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+class SpanHash:
+    """Hashes of any spans of a code array; equal spans get equal hashes wherever they stand."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * _powers(_BASE, len(codes)), out=self.sums[1:])
+        self.shift = _powers(_BASE_INVERSE, len(codes) + 1)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.shift[start])
+
+    def every(self, width: int) -> np.ndarray:
+        """Hash of the `width` codes from each position on, where there are so many."""
+        n = max(0, len(self.sums) - width)
+        return mix((self.sums[width:] - self.sums[:n]) * self.shift[:n])
+
+
 def span_hash(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for each pair; equal spans get equal hashes wherever they stand."""
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, len(codes) + 1)[start])
+    """Hash of codes[start:end] for each pair."""
+    return SpanHash(codes)(start, end)
+
+
+def byte_hash(raw: np.ndarray) -> SpanHash:
+    """Span hashes of a byte array."""
+    return SpanHash(_BYTE_CODE[raw])
 
 
 def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +98,7 @@ class Words:
         starts[joined], ends[joined - 1] = True, True
         self.start, self.end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, self.offsets)
-        self.hash = span_hash(_BYTE_CODE[self.raw], self.start, self.end)
+        self.hash = byte_hash(self.raw)(self.start, self.end)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the run of `size` words from each word on, and whether the run stays in its text."""
