@@ -86,10 +86,10 @@ def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
 class Words:
     """The words of every text of a column: byte spans, hashes, and where each text's words begin."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False) -> None:
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE) -> None:
         self.raw, self.offsets = text_bytes(texts, lower)
         solid = np.zeros(len(self.raw) + 2, dtype=np.int8)
-        solid[1:-1] = ~_IS_SPACE[self.raw]
+        solid[1:-1] = ~separators[self.raw]
         edge = np.diff(solid)
         starts, ends = edge[:-1] == 1, edge[1:] == -1
         cuts = self.offsets[1:-1]
