@@ -24,26 +24,88 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\p{L}\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\d])",
-    "name": rf"(?<=(?<!\p{{L}})(?:{'|'.join((*_WOMEN, *_MEN))})\.?\x20)\p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join((*_WOMEN, *_MEN))})\.?\x20\p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
 }
 ENTITY = "|".join(PATTERNS.values())
+_FORM = rf"^(?:{'|'.join((*_WOMEN, *_MEN))})\.?\x20"
 
 
-def _hash(*parts: Column | str) -> Column:
-    """40 digits that look random, from the key and the entity."""
+def _number(*parts: Column | str) -> Column:
+    """64 digits that look random, drawn from the secret key and the entity."""
     return F.translate(F.sha2(F.concat_ws("\x1f", *[F.lit(p) if isinstance(p, str) else p for p in parts]), 256), "abcdef", "314159")
 
 
 def _redrawn(value: Column, number: Column) -> Column:
-    """The value with every letter and digit exchanged for another one of its kind."""
-    shift = lambda i: F.substring(number, F.pmod(i * 2, F.lit(62)) + 1, 2).cast("int")
+    """The value with its letters and digits moved on in their alphabets by the digits of the number."""
 
     def one(letter: Column, i: Column) -> Column:
-        out = F.when(letter.rlike("[0-9]"), F.pmod(letter.cast("int") + shift(i), F.lit(10)).cast("string"))
+        shift = F.substr(number, F.pmod(i * 2, F.lit(62)) + 1, F.lit(2)).cast("int")
+        out = F.when(letter.rlike("[0-9]"), F.pmod(letter.cast("int") + shift, F.lit(10)).cast("string"))
         for script in (_LATIN, _CYRILLIC, _GREEK):
             for letters in (script, script.upper()):
-                at = F.pmod(F.locate_of(letters, letter) + shift(i), F.lit(len(letters)))
-                out = out.when(letter.rlike(f"[{letters}]"), F.substring(F.lit(letters), at + 1, 1))
+                at = F.position(letter, F.lit(letters))
+                out = out.when(at > 0, F.substr(F.lit(letters), F.pmod(at + shift, F.lit(len(letters))) + 1, F.lit(1)))
         return out.otherwise(letter)
 
     return F.array_join(F.transform(F.split(value, ""), one), "")
+
+
+def _surrogate(kind: Column, value: Column, woman: Column, number: Column) -> Column:
+    local, host = F.substring_index(value, "@", 1), F.substring_index(F.substring_index(value, "@", -1), ".", 1)
+    country = F.regexp_extract(value, r"^\+\d+[ .-]?", 0)
+    octets = [(F.pmod(F.substr(number, F.lit(1 + 5 * i), F.lit(5)).cast("int"), F.lit(254)) + 1).cast("string") for i in range(4)]
+    stem = _redrawn(F.substr(value, F.lit(1), F.greatest(F.length(value) - 2, F.lit(2))), number)
+    ending = F.lit("")
+    for script, (hers, his) in _ENDINGS.items():
+        ending = F.when(F.lower(value).rlike(f"^[{script}]"), F.when(woman, hers).otherwise(his)).otherwise(ending)
+    return F.when(kind == "email", F.concat(_redrawn(local, number), F.lit("@"), _redrawn(host, F.reverse(number)), F.lit(".example.com"))) \
+        .when(kind == "phone", F.concat(country, _redrawn(F.substr(value, F.length(country) + 1), number))) \
+        .when(kind == "address", F.concat_ws(".", *octets)).when(kind == "card", _redrawn(value, number)).otherwise(F.concat(stem, ending))
+
+
+def surrogates(entities: DataFrame, secret: str) -> DataFrame:
+    """(value, surrogate) for each distinct value; no surrogate is used twice or is itself a value.
+
+    A form of address before a name stays, and the name after it is one entity for each gender.
+    """
+    tables = SavedTables(entities.sparkSession, "surrogates")
+    v = F.col("value")
+    kind = F.when(v.contains("@"), "email").when(v.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address").when(v.rlike(_FORM), "name") \
+        .when(v.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card").otherwise("phone")
+    form = F.when(kind == "name", F.regexp_extract(v, _FORM, 0)).otherwise("")
+    named = tables.save(entities.select("value").distinct().select("value", kind.alias("kind"), form.alias("form"), F.substr(v, F.length(form) + 1).alias("core"),
+                                                                  F.regexp_replace(form, r"[. ]", "").isin(*_WOMEN).alias("woman")))
+    cores = named.select("kind", "core", "woman").distinct().withColumn("turn", F.lit(0))
+    while True:
+        number = _number(secret, F.col("kind"), F.col("core"), F.col("woman").cast("string"), F.col("turn").cast("string"))
+        more = F.when((F.col("kind") == "name") & (F.col("turn") > 2), F.lower(_redrawn(F.lit("aa"), F.reverse(number)))).otherwise("")  # short names run out
+        drawn = tables.save(cores.withColumn("surrogate", F.concat(_surrogate(F.col("kind"), F.col("core"), F.col("woman"), number), more)))
+        first = drawn.groupBy("surrogate").agg(F.min(F.struct("core", "woman")).alias("first"), F.count("*").alias("n")).where("n > 1").select("surrogate", "first")
+        taken = named.select(F.col("core").alias("surrogate")).distinct().withColumn("taken", F.lit(True))
+        clash = F.coalesce("taken", F.lit(False)) | F.coalesce(F.col("first") != F.struct("core", "woman"), F.lit(False))
+        judged = tables.save(drawn.join(first, "surrogate", "left").join(taken, "surrogate", "left").select("kind", "core", "woman", "turn", "surrogate", clash.alias("clash")))
+        if judged.where("clash").isEmpty():
+            break
+        cores = judged.select("kind", "core", "woman", (F.col("turn") + F.col("clash").cast("int")).alias("turn"))
+    return named.join(judged, ["kind", "core", "woman"]).select("value", F.concat("form", "surrogate").alias("surrogate"))
+
+
+def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """docs with its columns, every entity in the text replaced by its surrogate, and n_replaced.
+
+    The result depends on the secret, the entities and nothing else. A null text stays null. Keys are
+    expected to be unique and not null. A column named n_replaced is replaced.
+    """
+    tables = SavedTables(docs.sparkSession, "personal-data")
+    found = tables.save(docs.where(F.col(text).rlike(ENTITY)).select(F.col(key).alias("key"), F.posexplode(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).alias("place", "value")))
+    named = found.join(surrogates(found, secret), "value").groupBy(F.col("key").alias("key of the entities")) \
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"]).alias("surrogates of the text"))
+    new = F.col("surrogates of the text")
+    rebuilt = F.array_join(F.transform(gaps(F.col(text), ENTITY), lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), "")
+    return docs.drop("n_replaced").join(named, F.col(key) == F.col("key of the entities"), "left").withColumn(text, F.when(new.isNull(), F.col(text)).otherwise(rebuilt)) \
+        .withColumn("n_replaced", F.coalesce(F.size(new), F.lit(0)).cast("long")).drop("key of the entities", "surrogates of the text")
+
+
+def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, under this data set's own key."""
+    return replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.conf.get("edgewise.surrogate.secret", "documents"))
