@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from edgewise.llm.textscan import Words, byte_hash, is_in, mix, slices, text_bytes
 
 #: Most rows that are fitted on: labelled ones, and unlabelled ones for the exchange of labels.
-LABELLED_ROWS = 8_000
-UNLABELLED_ROWS = 4_000
+LABELLED_ROWS = 4_000
+UNLABELLED_ROWS = 2_000
 _ROUNDS = 3
 _SHARE_TAUGHT = 0.1
 _MOST_WORDS = 300
+_LEAST_ROWS = 5
 _STEM_BYTES = 5
 _HASHED = 8  # columns for each of language and source
 
@@ -179,6 +180,10 @@ def co_train(rows: pa.Table) -> QualityModel:
     if not views:
         raise ValueError("co-training needs labelled rows of both classes")
     row, hashes, repeats, pages = map(np.concatenate, zip(*views))
+    del views
+    known, n = np.unique(hashes, return_counts=True)
+    often = is_in(hashes, known[n >= _LEAST_ROWS])  # most words are too rare to tell anything
+    row, hashes = row[often], hashes[often]
     labelled = np.flatnonzero(~np.isnan(given))
     if len(np.unique(given[labelled])) < 2:
         raise ValueError("co-training needs labelled rows of both classes")
