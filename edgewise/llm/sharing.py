@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.textscan import is_in
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+_SLICES_A_BUCKET = 4
 _KNOTS = 200
 LISTED = "bucket int, slice long, hashes binary, again binary"
 MATCHED = "slice long, hashes binary"
 
 
 def in_slices(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_bytes: int = SLICE_BYTES) -> tuple[DataFrame, int]:
-    """(slice, key, text) of every row and the number of slices; slices follow the order of the key.
+    """(slice, key, text) of every row and the number of hash ranges to match; slices follow the order of the key.
 
     Bounds come from at most 200 approximate quantiles of the key, with even steps between them.
     Rows without a key go to slice 0.
@@ -45,7 +46,7 @@ def in_slices(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_by
     low, high = F.element_at(bounds, at), F.element_at(bounds, at + 1)
     step = F.floor((F.col("key") - low) / F.greatest(high - low, F.lit(1)) * steps)
     place = (at - 1) * steps + F.least(F.greatest(step, F.lit(0)), F.lit(steps - 1))
-    return docs.select(F.coalesce(place, F.lit(0)).cast("long").alias("slice"), "key", "text"), knots * steps
+    return docs.select(F.coalesce(place, F.lit(0)).cast("long").alias("slice"), "key", "text"), ceil(knots * steps / _SLICES_A_BUCKET)
 
 
 def listing(slice_id: int, hashes: np.ndarray, buckets: int, again: np.ndarray | None = None) -> pa.Table:

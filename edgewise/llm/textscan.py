@@ -109,7 +109,7 @@ class Words:
         return span_hash(self.hash, at, np.minimum(at + size, n)), whole
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about `most` bytes of text each, so that memory stays bounded."""
     lengths = np.array(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     group = np.cumsum(lengths) // most
