@@ -12,5 +12,4 @@ Layout:
   functions  column builders: vectors, deterministic start states, text rules
   operators  graph, messages, iteration with lineage cuts, Pregel, batched solve
   plans      the algorithms and whole jobs, one function per published table
-  streaming  nothing: every job in this library is a batch job
 """

@@ -31,14 +31,12 @@ LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
 
 # A signed run of decimal digits (Unicode category Nd).
-INTEGER_PATTERN = r"^[+-]?\p{Nd}+$"
-ASCII_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?\p{Nd}+\z"
+ASCII_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Plain decimal notation as accepted by Double.parseDouble.
-DECIMAL_PATTERN = (r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))$")
+DECIMAL_PATTERN = (r"\A[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))\z")
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_RUN = r"\s+"
-EDGE_REASONS = ("too_few_fields", "not_integer", "out_of_range")
-RATING_REASONS = ("too_few_fields", "bad_user", "bad_item", "bad_rating")
 
 
 @lru_cache(maxsize=1)

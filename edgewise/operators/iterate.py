@@ -37,14 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` must name a folder every executor
     can reach; it is an error to leave it unset there. A local-mode session
     without the setting (a notebook or a test) gets a fresh folder of its own
-    under the system temporary folder, recorded in the session.
+    under the system temporary folder.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if not d and spark.sparkContext.master.startswith("local"):
             d = tempfile.mkdtemp(prefix="edgewise-checkpoints-")
-            spark.conf.set("spark.checkpoint.dir", d)
         if d:
             spark.sparkContext.setCheckpointDir(d)
     if not d:
@@ -93,25 +92,17 @@ def cut(df: DataFrame) -> DataFrame:
     return out
 
 
-Settled = Callable[[DataFrame, DataFrame, int], bool]
-
-
 def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
                cut_every: int = 1, until: Callable[[DataFrame], bool] | None = None,
-               cut_last: bool = True, settled: Settled | None = None,
-               settle_every: int = 10) -> tuple[DataFrame, bool]:
-    """Apply ``step(state, i)`` for i in [first, rounds); return (final state, settled early).
+               cut_last: bool = True) -> DataFrame:
+    """Apply ``step(state, i)`` for i in [first, rounds); return the final state.
 
     ``until(state)``, when given, is evaluated on each new state and ends the
-    loop early when it returns True. ``settled(new, old, rounds_done)`` is
-    evaluated every ``settle_every`` rounds; it returns True when the caller
-    can bound the change that the remaining rounds could still make, and the
-    loop then stops with the current state standing for the last round. With
+    loop early when it returns True. With
     ``cut_last=False`` the final state is only persisted (for callers that
     write it out themselves).
     """
     previous: DataFrame | None = None
-    early = False
     for i in range(first, rounds):
         nxt = step(state, i)
         last = i + 1 == rounds
@@ -119,16 +110,13 @@ def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
             nxt = cut(nxt)
         else:
             nxt = materialize(nxt)
-        if settled is not None and not last and (i + 1) % settle_every == 0 and settled(nxt, state, i + 1):
-            log.info("state settled after round %d of %d", i + 1, rounds)
-            early = True
         if previous is not None:
             previous.unpersist()
         previous = nxt
         state = nxt
-        if early or (until is not None and until(state)):
+        if until is not None and until(state):
             break
-    return state, early
+    return state
 
 
 # ---------------------------------------------------------------------------
@@ -164,17 +152,14 @@ def load_round(spark: SparkSession, folder: str, round_no: int) -> DataFrame:
 
 def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame], step: Step,
               rounds: int, *, save_every: int = 50, cut_every: int = 1,
-              stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
-              settled: Settled | None = None) -> tuple[DataFrame, int]:
+              stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, int]:
     """Restartable loop: resume from the last saved round in ``folder``.
 
     ``initial()`` builds round 0 when nothing was saved. The state is saved
     every ``save_every`` rounds and after the last one. ``stop_after`` ends
     the run after that round (as a stopped job would), leaving the saved
     state behind. ``prepare`` re-applies partitioning to a state read back
-    from files. ``settled`` (see ``run_rounds``) may end the run early; the
-    state is then saved as the state of the last round. Returns (state,
-    rounds done).
+    from files. Returns (state, rounds done).
     """
     done = last_saved_round(spark, folder)
     if done is None:
@@ -187,10 +172,7 @@ def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame]
     target = rounds if stop_after is None else min(rounds, stop_after)
     while done < target:
         end = min(target, (done // save_every + 1) * save_every)
-        state, early = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False,
-                                  settled=settled)
-        if early:
-            end = rounds
+        state = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False)
         saved = save_round(state, folder, end)
         state.unpersist()
         state = saved

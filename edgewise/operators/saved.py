@@ -10,13 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error if the session names none."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return folder.rstrip("/")
+from edgewise.operators.iterate import checkpoint_dir
 
 
 class SavedTables:
@@ -24,7 +18,7 @@ class SavedTables:
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
-        self.folder = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+        self.folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
         self.count = 0
 
     def save(self, df: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def sgd(edges: DataFrame, rounds: int = 3, d: int = D, gamma: float = 0.001, lam
     """Full-batch gradient factorization: (id, factors) for every vertex."""
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out, _ = run_rounds(state, sgd_step(layout, d, gamma, lam, lo, hi), rounds)
+    out = run_rounds(state, sgd_step(layout, d, gamma, lam, lo, hi), rounds)
     layout.release()
     return out
 
@@ -165,7 +165,7 @@ def als(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
     """Alternating least squares with ridge lam * own rating count: (id, factors)."""
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out, _ = run_rounds(state, als_step(layout, d, lam), rounds)
+    out = run_rounds(state, als_step(layout, d, lam), rounds)
     layout.release()
     return out
 
@@ -212,7 +212,7 @@ def als_as_written(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0
     """
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out, _ = run_rounds(state, als_as_written_step(layout, d, lam), rounds)
+    out = run_rounds(state, als_as_written_step(layout, d, lam), rounds)
     layout.release()
     return out
 
@@ -316,7 +316,7 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
     layout = RatingLayout(edges, partitions)
     mu = mean_rating(layout.by_src)
     state = materialize(layout.place(svdpp_initial(layout.by_src, mu, d)))
-    out, _ = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds)
+    out = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds)
     layout.release()
     return out, mu
 
@@ -325,56 +325,14 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
 # Restartable long runs
 
 
-def largest_change(new: DataFrame, old: DataFrame, columns: list[str]) -> float:
-    """Largest absolute difference of any state value between two states.
-
-    Array columns are compared component by component. NaN against NaN and
-    equal infinities count as unchanged; NaN against a number counts as an
-    infinite change.
-    """
-    a = new.select("id", *[F.col(c).alias(f"_n_{c}") for c in columns])
-    b = old.select("id", *[F.col(c).alias(f"_o_{c}") for c in columns])
-    j = a.join(b, "id")
-    types = dict(new.dtypes)
-
-    def diff(x: Column, y: Column) -> Column:
-        same = (x == y) | (F.isnan(x) & F.isnan(y))
-        return F.when(same, F.lit(0.0)).otherwise(F.coalesce(F.abs(x - y), F.lit(float("inf"))))
-
-    parts = []
-    for c in columns:
-        x, y = F.col(f"_n_{c}"), F.col(f"_o_{c}")
-        if types[c].startswith("array"):
-            parts.append(F.array_max(F.zip_with(x, y, diff)))
-        else:
-            parts.append(diff(x, y))
-    worst = parts[0] if len(parts) == 1 else F.greatest(*parts)
-    out = j.agg(F.max(worst).alias("m")).first()["m"]
-    return 0.0 if out is None else float(out)
-
-
-def drift_settled(columns: list[str], rounds: int, tol: float):
-    """Stop rule for runs whose per-round change is bounded and not growing.
-
-    Fires when the largest change of the last round times the rounds still
-    to go is at most ``tol``. It is sound when each round's update is a
-    tiny multiple of bounded quantities (SVD++ with learning rates around
-    1e-40): a round then moves no value by more than about the last change.
-    """
-    def settled(new: DataFrame, old: DataFrame, done: int) -> bool:
-        return largest_change(new, old, columns) * (rounds - done) <= tol
-    return settled
-
-
 def saved_factor_run(model: str, edges: DataFrame, folder: str, rounds: int, *, d: int = D,
                      save_every: int = 50, stop_after: int | None = None,
-                     partitions: int | None = None, settle_tol: float | None = None,
+                     partitions: int | None = None,
                      **params) -> tuple[DataFrame, int, float | None]:
     """Run ``model`` ('sgd' | 'als' | 'svdpp') saving state to ``folder`` every
     ``save_every`` rounds; a restart resumes at the last saved round.
 
-    ``settle_tol`` enables ``drift_settled`` (only for settings where its
-    premise holds). Returns (state, rounds done, mu or None).
+    Returns (state, rounds done, mu or None).
     """
     spark = edges.sparkSession
     layout = RatingLayout(edges, partitions)
@@ -396,10 +354,8 @@ def saved_factor_run(model: str, edges: DataFrame, folder: str, rounds: int, *,
         step = svdpp_step(layout, mu, d, lo, hi, **params)
     else:
         raise ValueError(f"unknown model {model!r}")
-    columns = ["v1", "v2", "bias"] if model == "svdpp" else ["factors"]
-    settled = None if settle_tol is None else drift_settled(columns, rounds, settle_tol)
     state, done = run_saved(spark, folder, initial, step, rounds, save_every=save_every,
-                            stop_after=stop_after, prepare=layout.place, settled=settled)
+                            stop_after=stop_after, prepare=layout.place)
     layout.release()
     return state, done, mu
 

@@ -13,7 +13,7 @@ o(v) is the number of rows with src = v.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.standins import probe_state
@@ -25,7 +25,7 @@ from edgewise.operators.messages import (active_edges, aggregate_messages, inner
 from edgewise.operators.pregel import pregel
 from edgewise.plans import rank
 from edgewise.sources.sink import write_and_read_back
-from edgewise.sources.tables import follow_edges, trust_seeds
+from edgewise.sources.tables import follow_edges, read_table, trust_seeds
 
 RANK_ROUNDS = 20
 
@@ -304,6 +304,23 @@ def follow_trustrank(spark: SparkSession, data_dir: str, rounds: int = RANK_ROUN
     return rank.trustrank(follow_edges(spark, data_dir), trust_seeds(spark, data_dir), rounds)
 
 
+def follow_trustrank_reviewed(spark: SparkSession, data_dir: str, before: str = "2026-01-01 00:00:00 UTC", rounds: int = RANK_ROUNDS) -> DataFrame:
+    """TrustRank as of a past time: follows loaded and seeds reviewed before it."""
+    cut = F.to_timestamp(F.lit(before))
+    edges = read_table(spark, data_dir, "follows").where(F.col("loaded_at") < cut).select("src", "dst")
+    seeds = read_table(spark, data_dir, "trust_seeds").where(F.col("reviewed_at") < cut)
+    return rank.trustrank(edges, seeds.select(F.col("vertex_id").alias("id"), "score"), rounds)
+
+
+def follow_top_accounts(spark: SparkSession, data_dir: str, k: int = 100, rounds: int = RANK_ROUNDS) -> DataFrame:
+    """The k accounts of highest PageRank with place and number of follows received; equal ranks go by id."""
+    edges = follow_edges(spark, data_dir)
+    best = rank.pagerank(edges, rounds).select("id", F.round("rank", 9).alias("rank")).orderBy(F.desc("rank"), "id").limit(k)
+    placed = best.withColumn("place", F.row_number().over(Window.orderBy(F.desc("rank"), "id")))  # k rows only
+    received = edges.join(F.broadcast(placed.select(F.col("id").alias("dst"))), "dst").groupBy("dst").agg(F.count("*").alias("in_degree"))
+    return placed.join(received, placed.id == received.dst, "left").select("place", "id", "rank", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"))
+
+
 def follow_trustrank_textbook(spark: SparkSession, data_dir: str, rounds: int = RANK_ROUNDS) -> DataFrame:
     """TrustRank where vertices without in-edges hold only their prior share 0.15 * score."""
     return rank.trustrank(follow_edges(spark, data_dir), trust_seeds(spark, data_dir), rounds,

@@ -23,6 +23,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.operators.components import connected_components
 from edgewise.operators.graph import graph_counts
 from edgewise.operators.iterate import scratch_folder
 from edgewise.plans import factor, rank
@@ -33,9 +34,10 @@ from edgewise.sources.tables import trust_seeds
 log = logging.getLogger(__name__)
 
 JOB_ROUNDS = 2000
+# Rounds between checkpoints; the states between them are kept by Spark's cache.
+CUT_EVERY = 10
+CUT_EVERY_TRUST = 5
 D = factor.D
-# Largest change the skipped rounds may still make to any value when a job stops early.
-SETTLE_TOL = 1e-12
 
 
 def _load_follow_graph(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -47,18 +49,12 @@ def _load_follow_graph(spark: SparkSession, data_dir: str, folder: str) -> DataF
 
 
 def pagerank_job(spark: SparkSession, data_dir: str, folder: str | None = None,
-                 rounds: int = JOB_ROUNDS, save_every: int = 100,
-                 settle_tol: float | None = SETTLE_TOL) -> DataFrame:
-    """Edge-list text -> validated follow multigraph -> static PageRank -> rank table (id, rank).
-
-    Static PageRank contracts, so once the remaining rounds provably cannot
-    move any rank by more than ``settle_tol`` the job stops and writes the
-    state as the result of all ``rounds`` (``settle_tol=None`` runs every round).
-    """
+                 rounds: int = JOB_ROUNDS, save_every: int = 100) -> DataFrame:
+    """Edge-list text -> validated follow multigraph -> static PageRank -> rank table (id, rank)."""
     folder = folder or scratch_folder(spark, "pagerank-job")
     edges = _load_follow_graph(spark, data_dir, folder)
     state, done = rank.saved_rank_run(edges, f"{folder}/state", rounds, save_every=save_every,
-                                      settle_tol=settle_tol)
+                                      cut_every=CUT_EVERY)
     log.info("pagerank job: %d rounds done", done)
     return write_and_read_back(state.select("id", "rank"), f"{folder}/result")
 
@@ -69,11 +65,20 @@ def trustrank_job(spark: SparkSession, data_dir: str, folder: str | None = None,
     folder = folder or scratch_folder(spark, "trustrank-job")
     edges = _load_follow_graph(spark, data_dir, folder)
     state, done = rank.saved_rank_run(edges, f"{folder}/state", rounds, seeds=trust_seeds(spark, data_dir),
-                                      save_every=save_every)
+                                      save_every=save_every, cut_every=CUT_EVERY_TRUST)
     log.info("trustrank job: %d rounds done", done)
     return write_and_read_back(state.select("id", "rank"), f"{folder}/result")
 
 
+def components_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Edge-list text -> validated follow graph -> groups of accounts that follows connect (id, component, size)."""
+    folder = folder or scratch_folder(spark, "components-job")
+    edges = load_edge_list(follow_lines(spark, data_dir), f"{folder}/load").edges
+    members = connected_components(edges)
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    return write_and_read_back(members.join(sizes, "component").select("id", "component", "size"), f"{folder}/result")
+
+
 def _load_rating_graph(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     load = load_ratings(rating_lines(spark, data_dir), f"{folder}/load")
     log.info("rating graph from text: %s lines %s", folder, load.report)
@@ -103,25 +108,16 @@ def als_job(spark: SparkSession, data_dir: str, folder: str | None = None,
 
 
 SVDPP_JOB_RATE = 1e-40
-# Rates at or below this make every SVD++ update vanishingly small next to the state,
-# the premise of the drift stop rule.
-TINY_RATE = 1e-20
 
 
 def svdpp_job(spark: SparkSession, data_dir: str, folder: str | None = None,
               rounds: int = JOB_ROUNDS, save_every: int = 100, rate: float = SVDPP_JOB_RATE) -> DataFrame:
-    """Ratings text -> SVD++ (d = 8, every learning rate ``rate``, clamp 0..5) -> model table.
-
-    With tiny rates the updates barely move the state after the first user
-    refresh; the run stops once the last round's largest change times the
-    rounds left is below ``SETTLE_TOL`` (``factor.drift_settled``).
-    """
+    """Ratings text -> SVD++ (d = 8, every learning rate ``rate``, clamp 0..5) -> model table."""
     folder = folder or scratch_folder(spark, "svdpp-job")
     edges = _load_rating_graph(spark, data_dir, folder)
     state, done, mu = factor.saved_factor_run(
         "svdpp", edges, f"{folder}/state", rounds, d=D, save_every=save_every, lo=0.0, hi=5.0,
-        gamma1=rate, gamma2=rate, gamma6=rate, gamma7=rate,
-        settle_tol=SETTLE_TOL if rate <= TINY_RATE else None)
+        gamma1=rate, gamma2=rate, gamma6=rate, gamma7=rate)
     log.info("svdpp job: %d rounds done", done)
     model = state.select(F.col("id").alias("vertex_id"), "v1", "v2", "bias", "norm",
                          F.lit(mu).cast("double").alias("mu"))

@@ -57,13 +57,12 @@ def _where(c: DataFrame) -> F.Column:
 
 
 def strict_edges(lines: DataFrame) -> DataFrame:
-    """(src, dst) of every edge line; the job fails on the first malformed line."""
+    """(src, dst) of every edge line; the job fails on the first malformed line, whatever columns are read."""
     c = classify_edge_lines(lines).where(F.col("kind").isin("edge", "malformed"))
     fail = F.raise_error(F.concat(F.lit("malformed edge-list line at "), _where(c),
                                   F.lit(" ("), F.col("reason"), F.lit(")")))
-    bad = F.col("kind") == "malformed"
-    return c.select(F.when(bad, fail).otherwise(F.col("src")).cast("bigint").alias("src"),
-                    F.col("dst"))
+    sound = F.when(F.col("kind") == "malformed", fail.cast("boolean")).otherwise(True)
+    return c.where(sound).select("src", "dst")
 
 
 def edge_quarantine(classified: DataFrame) -> DataFrame:
@@ -75,8 +74,8 @@ def strict_ratings(lines: DataFrame) -> DataFrame:
     c = classify_rating_lines(lines)
     fail = F.raise_error(F.concat(F.lit("malformed ratings line at "), _where(c),
                                   F.lit(" ("), F.col("reason"), F.lit(")")))
-    user = F.when(~F.col("valid"), fail).otherwise(F.col("user")).cast("bigint")
-    return c.select(user_vertex(user).alias("src"), item_vertex(F.col("item")).alias("dst"),
+    sound = F.when(~F.col("valid"), fail.cast("boolean")).otherwise(True)
+    return c.where(sound).select(user_vertex(F.col("user")).alias("src"), item_vertex(F.col("item")).alias("dst"),
                     F.col("rating"))
 
 

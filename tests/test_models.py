@@ -113,7 +113,7 @@ def test_pagerank_job_equals_all_rounds(spark, small_dir, text_follow_edges, tmp
 
 
 def test_pagerank_job_without_stop_rule_matches(spark, small_dir, text_follow_edges, tmp_path):
-    got = jobs.pagerank_job(spark, small_dir, str(tmp_path / "job"), rounds=40, settle_tol=None)
+    got = jobs.pagerank_job(spark, small_dir, str(tmp_path / "job"), rounds=40)
     assert_same_rows(got, brute.pagerank(text_follow_edges, 40), ["id"], rel=1e-12, abs_=1e-12)
 
 
