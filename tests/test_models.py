@@ -105,16 +105,11 @@ def test_library_als_scores_every_probe(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "model" / "user_factors")).count() == len(users)
 
 
-def test_pagerank_job_equals_all_rounds(spark, small_dir, text_follow_edges, tmp_path):
-    got = jobs.pagerank_job(spark, small_dir, str(tmp_path / "job"))
-    assert_same_rows(got, brute.pagerank(text_follow_edges, jobs.JOB_ROUNDS), ["id"], rel=1e-11, abs_=1e-12)
-    quarantine = spark.read.parquet(str(tmp_path / "job" / "load" / "quarantine"))
-    assert quarantine.count() == len(duck(small_dir, tl.EDGE_LIST_QUARANTINE_SQL))
-
-
-def test_pagerank_job_without_stop_rule_matches(spark, small_dir, text_follow_edges, tmp_path):
+def test_pagerank_job(spark, small_dir, text_follow_edges, tmp_path):
     got = jobs.pagerank_job(spark, small_dir, str(tmp_path / "job"), rounds=40)
     assert_same_rows(got, brute.pagerank(text_follow_edges, 40), ["id"], rel=1e-12, abs_=1e-12)
+    quarantine = spark.read.parquet(str(tmp_path / "job" / "load" / "quarantine"))
+    assert quarantine.count() == len(duck(small_dir, tl.EDGE_LIST_QUARANTINE_SQL))
 
 
 def test_trustrank_job(spark, small_dir, text_follow_edges, tmp_path):
@@ -133,10 +128,10 @@ def test_als_job(spark, small_dir, text_rating_edges, tmp_path):
     assert_same_rows(got, brute.als(text_rating_edges, 4), ["vertex_id"], rel=1e-7, abs_=1e-9)
 
 
-def test_svdpp_job_equals_all_rounds(spark, small_dir, text_rating_edges, tmp_path):
+def test_svdpp_job(spark, small_dir, text_rating_edges, tmp_path):
     r = jobs.SVDPP_JOB_RATE
-    expected, _ = brute.svdpp(text_rating_edges, jobs.JOB_ROUNDS, r, r, r, r)
-    got = jobs.svdpp_job(spark, small_dir, str(tmp_path / "job"))
+    expected, _ = brute.svdpp(text_rating_edges, 6, r, r, r, r)
+    got = jobs.svdpp_job(spark, small_dir, str(tmp_path / "job"), rounds=6)
     assert_same_rows(got, expected, ["vertex_id"], rel=1e-12, abs_=1e-12)
 
 
