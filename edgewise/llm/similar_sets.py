@@ -1,13 +1,14 @@
 """Groups of documents whose word-shingle sets are nearly equal, by vertical partitioning.
 
 All shingles have one global order, that of their hashes. It is cut into fragments: two sets that are
-similar enough differ in so few shingles that at least one fragment is the same in both. Documents that
-share a fragment fall into a coarse group, and within it the common shingles of every pair are counted
-fragment by fragment and summed.
+similar enough differ in so few shingles that a third of the fragments is the same in both. Documents with
+fewer fragments in common with others have no partner. The rest fall into coarse groups that share a
+fragment, and within a group the common shingles of every pair are counted fragment by fragment and summed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -22,7 +23,7 @@ from edgewise.operators.saved import SavedTables
 
 BLOCK_BYTES = 2 << 20
 _FRAGMENT_COLUMNS = 4096
-_MANY_FRAGMENTS = 40
+_FEW_FRAGMENTS = 40
 _FEW_SHINGLES = 2
 
 
@@ -42,7 +43,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Fragments:
-    """Number of fragments of the shingle order for each set size, for a similarity of `percent`."""
+    """Fragments of the shingle order for sets with a similarity of at least `percent`.
+
+    Sets of one size class are cut into more fragments than similar ones can have differences. So they agree
+    in a known number of fragments at least, and a set that has fewer in common with anyone has no partner.
+    """
 
     def __init__(self, percent: int, largest: int) -> None:
         bounds = [1]  # sizes from one bound to the next form a class; a partner is in the same or the next class
@@ -51,48 +56,62 @@ class Fragments:
         bounds.append(max(bounds[-1] + 1, ceil(bounds[-1] * 100 / percent)))
         self.bounds = np.array(bounds)
         # With intersection i and union u, 100 i >= percent u leaves at most this share of both sizes as differences.
-        self.count = (2 * (self.bounds[1:] - 1) * (100 - percent)) // (100 + percent) + 1
+        self.apart = (2 * (self.bounds[1:] - 1) * (100 - percent)) // (100 + percent)
 
-    def keys(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(set number, key) pairs; similar sets that aren't equal have a key in common."""
+    def _classes(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Set numbers, differences allowed, and the cut, for each set's own class and for the next one."""
         sizes = np.diff(offsets)
         own = np.searchsorted(self.bounds, sizes, side="right") - 1
+        for cls in (own, own + 1):
+            use = np.flatnonzero((sizes > 0) & (self.apart[np.minimum(cls, len(self.apart) - 1)] > 0))
+            apart = self.apart[cls[use]]
+            yield use, apart, *_cut(*_members(hashes, offsets, use), apart + 1 + apart // 2, mix(cls[use].astype(np.uint64)))
+
+    def keys(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The keys of all fragments that aren't empty."""
+        return np.concatenate([key[filled > 0] for _, _, _, key, filled in self._classes(hashes, offsets)])
+
+    def groups(self, hashes: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(set number, key) pairs of sets that can have a partner; similar sets have a key in common.
+
+        known: the keys that more than one set has. The fullest fragment that two similar sets share is among
+        the fullest of each, one more than they may have differences. Where it has hardly any shingles it
+        would tie unrelated sets together; a second, independent cut then takes its place. Among many
+        fragments a fuller one is always shared.
+        """
         rows, out = [], []
-        for up in (0, 1):
-            cls = own + up
-            use = np.flatnonzero((sizes > 0) & (self.count[np.minimum(cls, len(self.count) - 1)] > 1))
-            n = sizes[use]
-            member = np.repeat(np.arange(len(use)), n)
-            at = np.arange(n.sum()) + np.repeat(offsets[use] - (np.cumsum(n) - n), n)
-            r, k = self._cut(hashes[at], member, self.count[cls[use]], mix(cls[use].astype(np.uint64)), True)
-            rows.append(use[r])
-            out.append(k)
+        for use, apart, owner, key, filled in self._classes(hashes, offsets):
+            hit = sharing.is_in(key, known) | (filled == 0)
+            enough = np.bincount(owner, hit, minlength=len(use)) >= 1 + apart // 2
+            order = np.lexsort((key, -filled, owner))
+            rank = np.empty(len(order), dtype=np.int64)
+            rank[order] = np.arange(len(order)) - np.searchsorted(owner, owner)[order]
+            chosen = hit & enough[owner] & (rank <= apart[owner])
+            few = apart[owner] <= _FEW_FRAGMENTS
+            good = chosen & (filled > np.where(few, _FEW_SHINGLES, 1))
+            again = np.flatnonzero(chosen & ~good & few)
+            second, more, _ = _cut(*_members(hashes, offsets, use[owner[again]]), apart[owner[again]] + 1, key[again], again=True)
+            rows += [use[owner[good]], use[owner[again]][second]]
+            out += [key[good], more]
         return np.concatenate(rows), np.concatenate(out)
 
-    def _cut(self, hashes: np.ndarray, member: np.ndarray, parts: np.ndarray, salt: np.ndarray, again: bool) -> tuple[np.ndarray, np.ndarray]:
-        """One key for each fragment of each member.
 
-        Fragments with hardly any shingles would tie unrelated sets together. Among many fragments others
-        serve as well. Among few, such a fragment gets the keys of a second, independent cut instead.
-        """
-        first = np.r_[0, np.cumsum(parts)]
-        place = mix(hashes ^ salt[member]) if not again else hashes
-        cell = first[member] + ((place >> np.uint64(32)) * parts[member].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        total, filled = np.zeros(first[-1], dtype=np.uint64), np.bincount(cell, minlength=first[-1])
-        np.add.at(total, cell, mix(hashes))
-        owner = np.repeat(np.arange(len(parts)), parts)
-        number = (np.arange(first[-1]) - first[owner]).astype(np.uint64)
-        key = mix(total + mix(salt[owner] + number + np.uint64(1)))
-        if not again:
-            return owner, key
-        weak = filled <= _FEW_SHINGLES
-        more = np.flatnonzero(weak & (parts[owner] <= _MANY_FRAGMENTS))
-        if not len(more):
-            return owner[~weak], key[~weak]
-        begin, sizes = np.searchsorted(member, owner[more]), np.bincount(member, minlength=len(parts))[owner[more]]
-        at = np.arange(sizes.sum()) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
-        o, k = self._cut(hashes[at], np.repeat(np.arange(len(more)), sizes), parts[owner[more]], key[more], False)
-        return np.r_[owner[~weak], owner[more][o]], np.r_[key[~weak], k]
+def _members(hashes: np.ndarray, offsets: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the sets in use one after the other, and the place in `use` that each belongs to."""
+    n = (offsets[1:] - offsets[:-1])[use]
+    return hashes[np.arange(n.sum()) + np.repeat(offsets[use] - (np.cumsum(n) - n), n)], np.repeat(np.arange(len(use)), n)
+
+
+def _cut(hashes: np.ndarray, member: np.ndarray, parts: np.ndarray, salt: np.ndarray, again: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(member, key, number of shingles) of each fragment, empty ones too; equal fragments have equal keys."""
+    first = np.r_[0, np.cumsum(parts)]
+    place = mix(hashes ^ salt[member]) if again else hashes
+    cell = first[member] + ((place >> np.uint64(32)) * parts[member].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    total, filled = np.zeros(first[-1], dtype=np.uint64), np.bincount(cell, minlength=first[-1])
+    np.add.at(total, cell, mix(hashes))
+    owner = np.repeat(np.arange(len(parts)), parts)
+    number = (np.arange(first[-1]) - first[owner]).astype(np.uint64)
+    return owner, mix(total + mix(salt[owner] + number + np.uint64(1))), filled
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,12 +177,12 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
         """Sets of the slice without those that equal an earlier one."""
         skip = np.sort(np.array(copied.column("skip").drop_null(), dtype=np.int64))
         for keys, hashes, offsets in each(rows):
-            row, found = fragments.keys(hashes, offsets)
-            fresh = ~np.isin(keys, skip)[row]
-            yield keys, hashes, offsets, row[fresh], found[fresh]
+            fresh = ~np.isin(keys, skip)
+            sizes = np.where(fresh, np.diff(offsets), 0)
+            yield keys[fresh], hashes[np.repeat(fresh, np.diff(offsets))], np.r_[0, np.cumsum(sizes[fresh])]
 
     def list_keys(key_: tuple, rows: pa.Table, copied: pa.Table) -> pa.Table:
-        found = np.concatenate([np.zeros(0, dtype=np.uint64), *(np.unique(x[4]) if len(x[0]) == 1 else _once(x[3], x[4]) for x in distinct(rows, copied))])
+        found = np.concatenate([np.zeros(0, dtype=np.uint64), *(fragments.keys(hashes, offsets) for _, hashes, offsets in distinct(rows, copied))])
         values, n = np.unique(found, return_counts=True)
         return sharing.listing(key_[0].as_py(), values, buckets, values[n > 1])
 
@@ -173,9 +192,8 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
     def candidates(key_: tuple, rows: pa.Table, hint: pa.Table) -> pa.Table:
         known = sharing.unpack(hint.column("hashes"))
         out = {"key": [], "keys": [], "grams": []}
-        for keys, hashes, offsets, row, found in distinct(rows, hint):
-            hit = sharing.is_in(found, known)
-            row, found = row[hit], found[hit]
+        for keys, hashes, offsets in distinct(rows, hint):
+            row, found = fragments.groups(hashes, offsets, known)
             order = np.argsort(row, kind="stable")
             row, found = row[order], found[order]
             ids, first = np.unique(row, return_index=True)
@@ -192,13 +210,6 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "same").alias("component_id"))
 
 
-def _once(row: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key once for each set."""
-    order = np.lexsort((keys, row))
-    row, keys = row[order], keys[order]
-    return keys[np.r_[True, (row[1:] != row[:-1]) | (keys[1:] != keys[:-1])][:len(keys)]]
-
-
 def _links(near: DataFrame, percent: int, tables: SavedTables) -> DataFrame:
     """(a, b): ties that join up all similar sets, at most two for each set and block it is compared with.
 
