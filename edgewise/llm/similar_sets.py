@@ -177,9 +177,8 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
         """Sets of the slice without those that equal an earlier one."""
         skip = np.sort(np.array(copied.column("skip").drop_null(), dtype=np.int64))
         for keys, hashes, offsets in each(rows):
-            fresh = ~np.isin(keys, skip)
-            sizes = np.where(fresh, np.diff(offsets), 0)
-            yield keys[fresh], hashes[np.repeat(fresh, np.diff(offsets))], np.r_[0, np.cumsum(sizes[fresh])]
+            fresh, sizes = ~np.isin(keys, skip), np.diff(offsets)
+            yield keys[fresh], hashes[np.repeat(fresh, sizes)], np.r_[0, np.cumsum(sizes[fresh])]
 
     def list_keys(key_: tuple, rows: pa.Table, copied: pa.Table) -> pa.Table:
         found = np.concatenate([np.zeros(0, dtype=np.uint64), *(fragments.keys(hashes, offsets) for _, hashes, offsets in distinct(rows, copied))])
@@ -204,13 +203,23 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
         return pa.table({"key": pa.array(out["key"], pa.int64()), "keys": pa.array(out["keys"], pa.list_(pa.int64())), "grams": pa.array(out["grams"], pa.binary())})
 
     near = tables.save(parts.groupBy("slice").cogroup(hints.groupBy("slice")).applyInArrow(candidates, "key long, keys array<long>, grams binary"))
-    links = tables.save(_links(near, percent, tables))
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(_gathered(tables.save(_links(near, percent))), "a", "b")
     return sets.join(groups.withColumnRenamed("id", "same"), "same", "left") \
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "same").alias("component_id"))
 
 
-def _links(near: DataFrame, percent: int, tables: SavedTables) -> DataFrame:
+def _gathered(links: DataFrame) -> DataFrame:
+    """Links that join up the same members as the given (a, b), with hardly more than one for each member.
+
+    Every a keeps the smallest b that it is tied to, and its other ends are tied to that one instead. The
+    members of a large group have the same few ends, so that these ties fall together.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    ends = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return least.withColumnRenamed("least", "b").union(ends).distinct()
+
+
+def _links(near: DataFrame, percent: int) -> DataFrame:
     """(a, b): ties that join up all similar sets, at most two for each set and block it is compared with.
 
     Sets that share fragment keys, directly or through others, form a coarse group. A group is cut into
@@ -218,7 +227,7 @@ def _links(near: DataFrame, percent: int, tables: SavedTables) -> DataFrame:
     """
     member = near.select("key", F.explode("keys").alias("k"))
     leader = member.groupBy("k").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    coarse = connected_components(member.join(leader, "k").select("key", "leader").distinct(), "key", "leader")
+    coarse = connected_components(_gathered(member.join(leader, "k").select(F.col("key").alias("a"), F.col("leader").alias("b"))), "a", "b")
     sized = near.join(coarse.withColumnRenamed("id", "key"), "key").select("key", "grams", "component", F.length("grams").alias("size"))
     totals = sized.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("wide"), F.ceil(F.count("*") / 256).alias("long")) \
         .select("component", F.greatest("wide", "long").cast("int").alias("blocks"))
