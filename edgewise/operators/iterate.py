@@ -94,11 +94,13 @@ def cut(df: DataFrame) -> DataFrame:
 
 def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
                cut_every: int = 1, until: Callable[[DataFrame], bool] | None = None,
-               cut_last: bool = True) -> DataFrame:
+               cut_last: bool = True, per_job: int = 1) -> DataFrame:
     """Apply ``step(state, i)`` for i in [first, rounds); return the final state.
 
     ``until(state)``, when given, is evaluated on each new state and ends the
-    loop early when it returns True. With
+    loop early when it returns True. ``per_job`` rounds are planned together
+    and run as one Spark job; only a step that reads the old state once may ask
+    for more than one, as its plan would double with every round otherwise. With
     ``cut_last=False`` the final state is only persisted (for callers that
     write it out themselves).
     """
@@ -106,6 +108,9 @@ def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
     for i in range(first, rounds):
         nxt = step(state, i)
         last = i + 1 == rounds
+        if (i + 1 - first) % per_job and not last:
+            state = nxt
+            continue
         if ((i + 1 - first) % cut_every == 0 and not last) or (last and cut_last):
             nxt = cut(nxt)
         else:
@@ -152,7 +157,8 @@ def load_round(spark: SparkSession, folder: str, round_no: int) -> DataFrame:
 
 def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame], step: Step,
               rounds: int, *, save_every: int = 50, cut_every: int = 1,
-              stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, int]:
+              stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
+              per_job: int = 1) -> tuple[DataFrame, int]:
     """Restartable loop: resume from the last saved round in ``folder``.
 
     ``initial()`` builds round 0 when nothing was saved. The state is saved
@@ -172,7 +178,7 @@ def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame]
     target = rounds if stop_after is None else min(rounds, stop_after)
     while done < target:
         end = min(target, (done // save_every + 1) * save_every)
-        state = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False)
+        state = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False, per_job=per_job)
         saved = save_round(state, folder, end)
         state.unpersist()
         state = saved

@@ -237,8 +237,8 @@ def follow_one_trust_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trust-rank round from 0.15: propagated rank (or the old value) plus 0.15 * score."""
     e = follow_edges(spark, data_dir)
     scores = rank.trust_scores(vertex_ids(e), trust_seeds(spark, data_dir))
-    state = scores.select("id", F.lit(rank.RESET).alias("rank"), "score")
-    return rank.trustrank_step(edge_weights(e))(state, 0).select("id", "rank")
+    state = scores.select("id", F.lit(rank.RESET).alias("rank"))
+    return rank.trustrank_step(edge_weights(e), scores)(state, 0)
 
 
 FOLLOW_ONE_TRUST_ROUND_SQL = """

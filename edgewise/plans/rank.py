@@ -33,6 +33,8 @@ from edgewise.operators.iterate import (materialize, partitions_for, run_rounds,
 from edgewise.operators.pregel import pregel
 
 RESET = 0.15
+#: Rounds that run as one Spark job: each reads the state of the one before once.
+ROUNDS_PER_JOB = 10
 
 
 def weighted_edges(edges: DataFrame, partitions: int) -> DataFrame:
@@ -68,16 +70,18 @@ def pagerank_step(w: DataFrame, base: DataFrame, reset: float = RESET):
     return step
 
 
-def trustrank_step(w: DataFrame, reset: float = RESET, on_no_message: str = "keep"):
+def trustrank_step(w: DataFrame, base: DataFrame, reset: float = RESET, on_no_message: str = "keep"):
+    """One trust-rank round; ``base`` is the vertex table (id, score). A vertex without in-edges gains
+    reset * score in every round, so its value follows from the round number and not from the old state."""
     if on_no_message not in ("keep", "zero"):
         raise ValueError("on_no_message must be 'keep' or 'zero'")
 
-    def step(state: DataFrame, _i: int) -> DataFrame:
+    def step(state: DataFrame, i: int) -> DataFrame:
         m = rank_messages(w, state)
         propagated = F.lit(1.0 - reset) * F.col("m")
-        otherwise = F.col("rank") if on_no_message == "keep" else F.lit(0.0)
+        otherwise = F.lit(RESET) + F.lit(i * reset) * F.col("score") if on_no_message == "keep" else F.lit(0.0)
         new = F.when(F.col("m").isNotNull(), propagated).otherwise(otherwise) + F.lit(reset) * F.col("score")
-        return state.join(m, "id", "left").select("id", new.alias("rank"), "score")
+        return base.join(m, "id", "left").select("id", new.alias("rank"))
     return step
 
 
@@ -88,7 +92,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, reset: float = RESET,
     w = weighted_edges(edges, n)
     base = materialize(vertex_ids(edges).repartition(n, "id"))
     state = base.select("id", F.lit(reset).alias("rank"))
-    out = run_rounds(state, pagerank_step(w, base, reset), rounds, cut_every=cut_every)
+    out = run_rounds(state, pagerank_step(w, base, reset), rounds, cut_every=cut_every, per_job=ROUNDS_PER_JOB)
     w.unpersist()
     base.unpersist()
     return out
@@ -97,19 +101,15 @@ def pagerank(edges: DataFrame, rounds: int = 20, reset: float = RESET,
 def trustrank(edges: DataFrame, seeds: DataFrame, rounds: int = 20, reset: float = RESET,
               on_no_message: str = "keep", partitions: int | None = None,
               cut_every: int = 1) -> DataFrame:
-    """Score-biased rank: (id, rank). ``seeds`` is (id, score).
-
-    A round reads the previous state twice (messages and update), so the
-    logical plan doubles per round until the next cut; the default cuts every
-    second round.
-    """
+    """Score-biased rank: (id, rank). ``seeds`` is (id, score).    """
     n = partitions or partitions_for(edges)
     w = weighted_edges(edges, n)
-    state = materialize(trust_scores(vertex_ids(edges), seeds).repartition(n, "id")
-                        .select("id", F.lit(RESET).alias("rank"), "score"))
-    out = run_rounds(state, trustrank_step(w, reset, on_no_message), rounds, cut_every=cut_every)
+    base = materialize(trust_scores(vertex_ids(edges), seeds).repartition(n, "id"))
+    state = base.select("id", F.lit(RESET).alias("rank"))
+    out = run_rounds(state, trustrank_step(w, base, reset, on_no_message), rounds, cut_every=cut_every, per_job=ROUNDS_PER_JOB)
     w.unpersist()
-    return out.select("id", "rank")
+    base.unpersist()
+    return out
 
 
 def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFrame | None = None,
@@ -123,19 +123,15 @@ def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFra
     spark = edges.sparkSession
     n = partitions or partitions_for(edges)
     w = weighted_edges(edges, n)
-    base = materialize(vertex_ids(edges).repartition(n, "id"))
-    if seeds is None:
-        def initial() -> DataFrame:
-            return base.select("id", F.lit(reset).alias("rank"))
-        step = pagerank_step(w, base, reset)
-    else:
-        def initial() -> DataFrame:
-            return (trust_scores(vertex_ids(edges), seeds).repartition(n, "id")
-                    .select("id", F.lit(RESET).alias("rank"), "score"))
-        step = trustrank_step(w, reset, "keep")
+    vertices = vertex_ids(edges)
+    base = materialize((vertices if seeds is None else trust_scores(vertices, seeds)).repartition(n, "id"))
+    step = pagerank_step(w, base, reset) if seeds is None else trustrank_step(w, base, reset, "keep")
+
+    def initial() -> DataFrame:
+        return base.select("id", F.lit(reset if seeds is None else RESET).alias("rank"))
     state, done = run_saved(spark, folder, initial, step, rounds, save_every=save_every,
                             cut_every=cut_every, stop_after=stop_after,
-                            prepare=lambda s: s.repartition(n, "id"))
+                            prepare=lambda s: s.repartition(n, "id"), per_job=ROUNDS_PER_JOB)
     w.unpersist()
     base.unpersist()
     return state.select("id", "rank"), done
