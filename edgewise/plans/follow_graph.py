@@ -23,6 +23,7 @@ from edgewise.operators.iterate import scratch_folder
 from edgewise.operators.messages import (active_edges, aggregate_messages, inner_join_vertices,
                                          join_vertices, outer_join_vertices, threshold, triplets)
 from edgewise.operators.pregel import pregel
+from edgewise.operators.triangles import triangle_counts
 from edgewise.plans import rank
 from edgewise.sources.sink import write_and_read_back
 from edgewise.sources.tables import follow_edges, read_table, trust_seeds
@@ -268,6 +269,24 @@ from o join i on i.id = o.id
 """
 
 
+def follow_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly knit each account's surroundings are: its triangles and the share of linked neighbours."""
+    return triangle_counts(follow_edges(spark, data_dir))
+
+
+FOLLOW_TRIANGLE_COUNTS_SQL = """
+with l as materialized (select src as a, dst as b from follows where src <> dst
+                        union select dst, src from follows where src <> dst),
+v as (select src as id from follows union select dst from follows),
+n as (select a, count(*) as n from l group by a),
+t as (select x.a, count(*) as t from l x join l y on y.a = x.a and x.b < y.b join l z on z.a = x.b and z.b = y.b
+      group by x.a)
+select v.id, coalesce(n.n, 0)::bigint as neighbours, coalesce(t.t, 0)::bigint as triangles,
+       case when n.n > 1 then coalesce(t.t, 0) / (n.n * (n.n - 1) / 2.0::double) else 0.0::double end as clustering
+from v left join n on n.a = v.id left join t on t.a = v.id
+"""
+
+
 def follow_trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior trust per vertex: the seed score, 0 without a seed row or with a null score."""
     return rank.trust_scores(vertex_ids(follow_edges(spark, data_dir)), trust_seeds(spark, data_dir))

@@ -26,6 +26,7 @@ CASES = [
     (fg.follow_one_trust_round, fg.FOLLOW_ONE_TRUST_ROUND_SQL, ["id"]),
     (fg.follow_in_out_ratio, fg.FOLLOW_IN_OUT_RATIO_SQL, ["id"]),
     (fg.follow_trust_scores, fg.FOLLOW_TRUST_SCORES_SQL, ["id"]),
+    (fg.follow_triangle_counts, fg.FOLLOW_TRIANGLE_COUNTS_SQL, ["id"]),
     (fg.follow_pagerank, fg.FOLLOW_PAGERANK_SQL, ["id"]),
     (fg.follow_pagerank_distinct, fg.FOLLOW_PAGERANK_DISTINCT_SQL, ["id"]),
     (fg.follow_trustrank, fg.FOLLOW_TRUSTRANK_SQL, ["id"]),

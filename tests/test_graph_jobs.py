@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from edgewise.operators.components import connected_components
+from edgewise.operators.triangles import triangle_counts
 from edgewise.plans import follow_graph
 from edgewise.sources.text_lines import classify_rating_lines, strict_edges, strict_ratings
 
@@ -61,3 +62,10 @@ def test_strict_readers_fail_whatever_is_read(spark, read, bad):
 def test_rating_ids_may_not_end_in_a_line_break(spark):
     got = classify_rating_lines(lines(spark, "12\r\t3\t4", "12\t3\r\t4", "12\t3\t4\r")).orderBy("line_id").collect()
     assert [r["reason"] for r in got] == ["bad_user", "bad_item", None]
+
+
+def test_triangles_ignore_direction_repeats_and_loops(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (5, 5)], "src long, dst long")
+    got = [tuple(r) for r in triangle_counts(edges).orderBy("id").collect()]
+    assert got == [(1, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 3, 1, pytest.approx(1 / 3)), (4, 1, 0, 0.0), (5, 0, 0, 0.0)]
+    assert triangle_counts(edges.limit(0)).count() == 0
