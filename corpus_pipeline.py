@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out line runs that stand earlier in the corpus, and documents of which nothing is left."""
     out = repeated_lines.drop_repeated_lines(docs)
-    return out.where("n_lines_removed = 0 or text <> ''").withColumn("n_chars", F.when(F.col("n_lines_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
+    return out.where(r"n_lines_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'").withColumn("n_chars", F.when(F.col("n_lines_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -125,6 +125,31 @@ def test_line_runs(docs, rows, least):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("least", [1, 10, 25])
+def test_line_runs_by_words(spark, least):
+    rng = random.Random(6)
+    pool = [" ".join(rng.choices("abcdefgh", k=k)) for k in (1, 2, 3, 4, 4, 5, 6, 9, 12, 60)]
+    rows = [(key, "\n".join(rng.choice([*pool, "", " ", f"own {key} {i}"]) for i in range(rng.randint(1, 9)))) for key in range(120)]
+    first, expected = {}, {}
+
+    def runs(text):
+        """Lines with a word, and every run of them that has enough words."""
+        own = [(i, x) for i, x in enumerate(text.split("\n")) if x.split()]
+        return own, [(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1) if sum(len(x.split()) for _, x in own[a:b]) >= least]
+
+    for key, text in rows:
+        own, found = runs(text)
+        for a, b in found:
+            first.setdefault(tuple(x for _, x in own[a:b]), (key, a))
+    for key, text in rows:
+        (own, found), lines = runs(text), text.split("\n")
+        ends = [i for i, _ in own[1:]] + [len(lines)]
+        gone = {j for a, b in found if first[tuple(x for _, x in own[a:b])] != (key, a) for j in range(own[a][0], ends[b - 1])}
+        expected[key] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    got = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=least)
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
+
+
 def test_no_documents(docs):
     none = docs.where("false")
     for out in (repeated_runs.drop_repeated_runs(none), repeated_bytes.drop_repeated_bytes(none), similar_sets.similar_sets(none),
