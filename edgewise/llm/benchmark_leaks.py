@@ -3,7 +3,8 @@
 A leaked item keeps some short run of its words unchanged, since its few edits can't break every run.
 Such runs place item-sized windows in the documents. The CGK random walk embeds a window and its item
 into sequences whose Hamming distance follows their edit distance: both are copied out word by word, and
-random bits that depend on the word decide when to step on. Bit sampling compares some places of these
+random bits that depend on the word decide when to step on. The walk goes from the shared run to both
+ends, so that words added or missing on one side don't shift the other. Bit sampling compares some places of these
 sequences, in many independent repetitions; windows that agree once are verified by their exact word
 edit distance.
 """
@@ -25,32 +26,29 @@ _REPETITIONS = 24
 _SAMPLED = 2
 
 
-def _walk(words: np.ndarray, lengths: np.ndarray, steps: int, seed: int) -> Iterator[np.ndarray]:
-    """One embedded place after the other for all rows of words; a row that is used up gives 0."""
-    at, rows = np.zeros(len(words), dtype=np.int64), np.arange(len(words))
+def _walk(words: np.ndarray, lengths: np.ndarray, steps: int) -> Iterator[np.ndarray]:
+    """One embedded place after the other, for each repetition and row of words; a row that is used up gives 0."""
+    at, rows = np.zeros((_REPETITIONS, len(words)), dtype=np.int64), np.arange(len(words))
+    seeds = np.arange(_REPETITIONS, dtype=np.uint64)[:, None] * np.uint64(100_003)
     for step in range(steps):
         out = np.where(at < lengths, words[rows, np.minimum(at, words.shape[1] - 1)], np.uint64(0))
         yield out
-        at += (mix(out ^ np.uint64(seed * 100_003 + step)) & np.uint64(1)).astype(np.int64)
+        at += (mix(out ^ (seeds + np.uint64(step))) & np.uint64(1)).astype(np.int64)
 
 
-def _alike(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Whether the embedded rows agree at all sampled places of some repetition."""
-    length, out = items.shape[1], np.zeros(len(items), dtype=bool)
-    lengths = np.full(len(items), length)
+def _alike(windows: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether the embedded rows agree at all sampled places of some repetition; offsets: where the shared runs begin."""
+    length, step = items.shape[1], np.arange(items.shape[1])
     random = np.random.Generator(np.random.PCG64(length))
-    for seed in range(_REPETITIONS):
-        left = np.flatnonzero(~out)
-        if not len(left):
-            break
-        places = set(random.choice(max(_SAMPLED, length), _SAMPLED, replace=False).tolist())
-        same = np.ones(len(left), dtype=bool)
-        pairs = zip(_walk(windows[left], lengths[left], max(places) + 1, seed), _walk(items[left], lengths[left], max(places) + 1, seed))
+    sampled = np.array([random.choice(length, min(_SAMPLED, length), replace=False) for _ in range(_REPETITIONS)])
+    far = sampled[:, :, None] - offsets  # from 0 on: steps ahead; below: steps back
+    same = np.ones((_REPETITIONS, len(items)), dtype=bool)
+    for far, at, lengths in ((far, offsets[:, None] + step, length - offsets), (-far - 1, offsets[:, None] - 1 - step, offsets)):
+        at = np.clip(at, 0, length - 1)
+        pairs = zip(*(_walk(np.take_along_axis(x, at, 1), lengths, int(far.max()) + 1) for x in (windows, items)))
         for place, (a, b) in enumerate(pairs):
-            if place in places:
-                same &= a == b
-        out[left] = same
-    return out
+            same &= (a == b) | (far != place).all(axis=1)
+    return same.any(axis=0)
 
 
 def _edits(texts: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -85,7 +83,7 @@ class Items:
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text number, item number, first word, edits) of every window that holds an item."""
-        found = [np.zeros((0, 3), dtype=np.int64)]
+        found = [np.zeros((0, 4), dtype=np.int64)]
         text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
         for run, (hashes, item, offset) in self.runs.items():
             here, whole = words.windows(run)
@@ -94,8 +92,9 @@ class Items:
             n = high - low
             entry = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
             at = np.repeat(hit, n)
-            found.append(np.stack([text_of[at], item[entry], at - offset[entry]], axis=1))
+            found.append(np.stack([text_of[at], item[entry], at - offset[entry], offset[entry]], axis=1))
         places = np.unique(np.concatenate(found), axis=0)
+        places = places[np.r_[True, (places[1:, :3] != places[:-1, :3]).any(axis=1)][:len(places)]]
         out = []
         for item in np.unique(places[:, 1]):
             here, target, extra = places[places[:, 1] == item], self.words[item], int(self.edits[item])
@@ -104,10 +103,10 @@ class Items:
                 inside = (at >= words.first[block[:, 0]][:, None]) & (at < words.first[block[:, 0] + 1][:, None])
                 near = np.where(inside, words.hash[np.clip(at, 0, len(words.hash) - 1)], np.uint64(1))
                 items = np.broadcast_to(target, (len(block), len(target)))
-                alike = np.flatnonzero(_alike(near[:, extra:extra + len(target)], items))
+                alike = np.flatnonzero(_alike(near[:, extra:extra + len(target)], items, block[:, 3]))
                 edits = _edits(near[alike], items[alike])
                 good = edits <= extra
-                out.append(np.column_stack([block[alike][good], edits[good]]))
+                out.append(np.column_stack([block[alike][good][:, :3], edits[good]]))
         out = np.concatenate(out) if out else np.zeros((0, 4), dtype=np.int64)
         return out[:, 0], self.ids[out[:, 1]], np.maximum(out[:, 2] - words.first[out[:, 0]], 0), out[:, 3]
 
