@@ -19,12 +19,15 @@ _LATIN, _CYRILLIC, _GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзик
 _WOMEN, _MEN = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Госпожа", "Κυρία"), ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
 #: Endings by script that make a surrogate name a woman's or a man's.
 _ENDINGS = {_LATIN: ("ina", "er"), _CYRILLIC: ("ова", "ов"), _GREEK: ("ου", "ης")}
+#: A capitalised word with its hyphens and apostrophes, but without a genitive s, or an initial before another one.
+_NAME = r"(?:\p{Lu}\.(?=\x20\p{Lu})|\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))\p{L}[\p{L}\p{M}]*+)*+)"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "phone abroad": r"(?<![\p{L}\d+])\+[1-9](?:(?:[\x20./-]|\x20?\(|\)[\x20-]?)?\d){7,14}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\p{L}\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\d])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join((*_WOMEN, *_MEN))})\.?\x20\p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join((*_WOMEN, *_MEN))})\.?\x20{_NAME}(?:\x20{_NAME})*+",
 }
 ENTITY = "|".join(PATTERNS.values())
 _FORM = rf"^(?:{'|'.join((*_WOMEN, *_MEN))})\.?\x20"
@@ -52,9 +55,9 @@ def _redrawn(value: Column, number: Column) -> Column:
 
 def _surrogate(kind: Column, value: Column, woman: Column, number: Column) -> Column:
     local, host = F.substring_index(value, "@", 1), F.substring_index(F.substring_index(value, "@", -1), ".", 1)
-    country = F.regexp_extract(value, r"^\+\d+[ .-]?", 0)
+    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?!\d)|[17]|\d\d)[ .-]?", 0)
     octets = [(F.pmod(F.substr(number, F.lit(1 + 5 * i), F.lit(5)).cast("int"), F.lit(254)) + 1).cast("string") for i in range(4)]
-    stem = _redrawn(F.substr(value, F.lit(1), F.greatest(F.length(value) - 2, F.lit(2))), number)
+    stem = _redrawn(F.regexp_replace(value, r"(?<=\p{L}{2})\p{L}{1,2}$", ""), number)
     ending = F.lit("")
     for script, (hers, his) in _ENDINGS.items():
         ending = F.when(F.lower(value).rlike(f"^[{script}]"), F.when(woman, hers).otherwise(his)).otherwise(ending)
