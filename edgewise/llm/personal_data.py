@@ -93,20 +93,22 @@ def surrogates(entities: DataFrame, secret: str) -> DataFrame:
     return named.join(judged, ["kind", "core", "woman"]).select("value", F.concat("form", "surrogate").alias("surrogate"))
 
 
-def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """docs with its columns, every entity in the text replaced by its surrogate, and n_replaced.
 
-    The result depends on the secret, the entities and nothing else. A null text stays null. Keys are
-    expected to be unique and not null. A column named n_replaced is replaced.
+    The result depends on the secret, the entities and nothing else. Each row counts on its own, so keys may
+    be null or repeat. A null text stays null. A column named n_replaced is replaced.
     """
-    tables = SavedTables(docs.sparkSession, "personal-data")
-    found = tables.save(docs.where(F.col(text).rlike(ENTITY)).select(F.col(key).alias("key"), F.posexplode(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).alias("place", "value")))
-    named = found.join(surrogates(found, secret), "value").groupBy(F.col("key").alias("key of the entities")) \
+    tables, docs = SavedTables(docs.sparkSession, "personal-data"), docs.drop("n_replaced")
+    row, has = "row of the text", F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))
+    own = tables.save(docs.where(has).withColumn(row, F.monotonically_increasing_id()))
+    found = tables.save(own.select(row, F.posexplode(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).alias("place", "value")))
+    named = found.join(surrogates(found, secret), "value").groupBy(row) \
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"]).alias("surrogates of the text"))
     new = F.col("surrogates of the text")
     rebuilt = F.array_join(F.transform(gaps(F.col(text), ENTITY), lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), "")
-    return docs.drop("n_replaced").join(named, F.col(key) == F.col("key of the entities"), "left").withColumn(text, F.when(new.isNull(), F.col(text)).otherwise(rebuilt)) \
-        .withColumn("n_replaced", F.coalesce(F.size(new), F.lit(0)).cast("long")).drop("key of the entities", "surrogates of the text")
+    changed = own.join(named, row).withColumn(text, rebuilt).withColumn("n_replaced", F.size(new).cast("long"))
+    return docs.where(~has).withColumn("n_replaced", F.lit(0).cast("long")).union(changed.select(*docs.columns, "n_replaced"))
 
 
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
