@@ -221,12 +221,29 @@ def training_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Da
     return docs.select(F.col(key).alias("id"), "text", "lang", "source").join(F.broadcast(chosen), "id").orderBy("id")
 
 
+def fitted(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> QualityModel:
+    """The model of these documents and labels."""
+    return co_train(training_rows(docs, labels, key).toArrow())
+
+
+def accepted_pages(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of docs that are accepted, each judged on its own, whatever its key."""
+    model = fitted(docs, labels, key)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(model.score(*(part.column(c) for c in ("text", "lang", "source"))) >= 0.5))
+
+    return docs.mapInArrow(work, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """Per document: the key, score (probability that it is good) and accepted (0.5 or more).
 
     docs needs text, lang and source; nulls in them count as empty, and further columns are not read.
     """
-    model = co_train(training_rows(docs, labels, key).toArrow())
+    model = fitted(docs, labels, key)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
