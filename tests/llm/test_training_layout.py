@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from edgewise.llm import fill_middle
+from edgewise.llm import fill_middle, packing
 
 #: Made-up texts with odd white space, marks, other scripts and one very long word.
 ODD_TEXTS = [None, "", " ", "\t\n", "one", " one", "one ", "a  b c\x0bd", "holds <S> inside", "é 中文 😀\n", "x" * 3000 + " y", " " * 900 + "z"]
@@ -53,3 +57,64 @@ def test_rank_index_is_exact_with_few_segments():
     index = fill_middle.RankIndex(offsets)
     assert (index(np.arange(len(offsets))) == offsets).all() and index.residual.dtype == np.int8
     assert len(index.rank) < len(offsets) / 500
+
+
+def test_packing_covers_every_token_without_gaps(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    rng = random.Random(6)
+    letters = "aB é\n\t ́中Σς<|endoftext|>'s 12 "
+    texts = ODD_TEXTS * 3 + ["".join(rng.choices(letters, k=rng.randint(1, 3000))) for _ in range(120)]
+    texts += ["w " * n for n in (2046, 2047, 2048, 4095, 4096, 9000)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, sequence_id int").repartition(5)
+    packed = packing.pack(packing.token_pieces(docs, path))
+    rows = packed.collect()
+    taken, ids = defaultdict(list), defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        assert r["start"] == len(ids[r["doc_id"]]) and r["length"] == len(r["token_ids"])
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["token_ids"], dtype="<u4").tobytes())
+        ids[r["doc_id"]] += r["token_ids"]
+        taken[r["sequence_id"]].append((r["offset"], r["length"]))
+    for i, text in enumerate(texts):
+        assert ids[i] == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
+    for spans in taken.values():
+        spans.sort()
+        assert [a for a, _ in spans] == [0, *np.cumsum([n for _, n in spans])[:-1]] and sum(spans[-1]) <= 2048
+    whole = {r["sequence_id"]: r["token_ids"] for r in packing.sequences(packed).collect()}
+    assert all(whole[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]] == r["token_ids"] for r in rows)
+
+
+def test_packing_keeps_rows_with_equal_or_no_keys_and_takes_no_rows(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    docs = spark.createDataFrame([(None, "a b"), (None, None), (7, "a b"), (7, "a b")], "doc_id long, text string")
+    rows = packing.pack(packing.token_pieces(docs, path, with_ids=False)).collect()
+    assert sorted((r["length"], r["offset"]) for r in rows) == [(1, 9), (3, 0), (3, 3), (3, 6)]
+    assert packing.pack(packing.token_pieces(docs.where("false"), path)).count() == 0
+
+
+def _best_fit(lengths: list[int], capacity: int) -> int:
+    """Number of bins when pieces go one by one, from long to short, where they leave the least room."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fits = [r for r in rooms if r >= length]
+        if fits:
+            rooms.remove(min(fits))
+        rooms.append((min(fits) if fits else capacity) - length)
+    return len(rooms)
+
+
+def test_plan_needs_no_more_sequences_than_piecewise_best_fit():
+    rng = random.Random(7)
+    for capacity in (7, 30, 100):
+        for _ in range(60):
+            lengths = rng.choices(range(1, capacity + 1), weights=[1 / x for x in range(1, capacity + 1)], k=rng.randint(0, 300))
+            runs = packing.plan(np.bincount(lengths, minlength=capacity + 1), capacity).sort_values(["length", "first"])
+            filled, n = Counter(), Counter(lengths)
+            for length, group in runs.groupby("length"):
+                ends = [*group["first"][1:], n[length]]
+                for (_, _, sequence, each, _), first, end in zip(group.itertuples(index=False), group["first"], ends):
+                    for i in range(end - first):
+                        filled[sequence + i // each] += length
+            assert sum(filled.values()) == sum(lengths) and all(v <= capacity for v in filled.values())
+            assert len(filled) <= _best_fit(lengths, capacity)
