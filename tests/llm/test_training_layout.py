@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from edgewise.llm import fill_middle, packing
+from edgewise.llm import conversation_trie, fill_middle, packing
 
 #: Made-up texts with odd white space, marks, other scripts and one very long word.
 ODD_TEXTS = [None, "", " ", "\t\n", "one", " one", "one ", "a  b c\x0bd", "holds <S> inside", "é 中文 😀\n", "x" * 3000 + " y", " " * 900 + "z"]
@@ -118,3 +118,27 @@ def test_plan_needs_no_more_sequences_than_piecewise_best_fit():
                         filled[sequence + i // each] += length
             assert sum(filled.values()) == sum(lengths) and all(v <= capacity for v in filled.values())
             assert len(filled) <= _best_fit(lengths, capacity)
+
+
+def test_trie_counts_prefixes_of_invented_conversations(spark):
+    # letters stand for the turns of invented conversations
+    built = {3: "AB", 5: "A", 7: "ABC", 8: "ABC", 9: "", 11: "X" * 40, 12: "X" * 39 + "Y", 13: "ABD"}
+    turns = [(c, d + 1, "user" if d % 2 else None, x * 3) for c, text in built.items() for d, x in enumerate(text)]
+    turns = spark.createDataFrame([*turns, (None, 1, "user", "lost")], "conv_id long, position long, role string, text string")
+    rows = conversation_trie.conversation_trie(turns, spark.createDataFrame([(9,), (3,), (None,)], "conv_id long")).collect()
+    members = defaultdict(list)
+    for c, text in built.items():
+        for d in range(len(text) + 1):
+            members[text[:d]].append(c)
+    expected = set()
+    for node, inside in members.items():
+        below = [n for n in members if n.startswith(node)]
+        digest = hashlib.sha256(",".join(str(c) for c in sorted(built) if built[c] == node).encode()).hexdigest()
+        expected.add((min(inside), len(node), min(members[node[:-1]]) if node else None, len(inside), sum(n[:-1] == node and n != "" for n in members),
+                      sum(all(m == n or not m.startswith(n) for m in members) for n in below), sum(3 * (len(members[n]) - 1) for n in below if n), digest))
+    assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
+
+
+def test_trie_of_no_conversations(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert conversation_trie.conversation_trie(conversation_trie.numbered_turns(none)).count() == 0
