@@ -12,8 +12,8 @@ leading and trailing blanks and control characters are trimmed; extra fields
 are ignored. There are no comment lines in this format.
 
 Integers follow the JVM's ``Long.parseLong``: an optional sign and one or more
-decimal digits, where any Unicode decimal digit of the Basic Multilingual
-Plane counts (full-width '１２３' is 123). Decimals follow
+decimal digits, where any Unicode decimal digit counts (full-width '１２３' is
+123, and so are the mathematical digits beyond U+FFFF). Decimals follow
 ``Double.parseDouble`` for plain decimal notation: sign, digits with an
 optional point, optional exponent, optional type suffix, or NaN / Infinity.
 Everything is evaluated on the executors; no row leaves the JVM.
@@ -21,6 +21,7 @@ Everything is evaluated on the executors; no row leaves the JVM.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -41,9 +42,9 @@ WHITE_RUN = r"\s+"
 
 @lru_cache(maxsize=1)
 def _digit_table() -> tuple[str, str]:
-    """Every non-ASCII BMP decimal digit and its ASCII value, derived from Unicode data."""
+    """Every non-ASCII decimal digit and its ASCII value, derived from Unicode data."""
     src, dst = [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)

@@ -95,3 +95,53 @@ def pregel(edges: DataFrame, vertices: DataFrame, *, max_iter: int, send: Column
             break
     edge_part.unpersist()
     return state.drop("active")
+
+
+def exchange(edges: DataFrame, vertices: DataFrame, *, vprog: dict[str, Column], to_dst: Column | None = None,
+             to_dst_when: Column | None = None, to_src: Column | None = None, to_src_when: Column | None = None,
+             merge: Agg = F.sum, direction: str = "either", max_iter: int | None = None,
+             partitions: int | None = None) -> DataFrame:
+    """Supersteps in which an edge sees the state of both its ends and may send a message to either or both.
+
+    ``to_dst`` and ``to_src`` are the messages to the two ends, each sent where its condition holds; all four may
+    read ``src_<col>``, ``dst_<col>`` and the edge's columns. ``vertices``, ``vprog`` and ``merge`` are as in ``pregel``.
+    The first superstep considers all edges, later ones those with an end that got a message in the one before: the
+    source for direction 'out', the destination for 'in', any for 'either'. The run ends when nothing is sent, or
+    after ``max_iter`` supersteps.
+
+    Edges are kept twice, placed by source and by destination. Active vertices find their edges on either side
+    without a shuffle, and only those edges travel to the state of their other end. So a search that reaches each
+    vertex once moves each edge a few times in all, however many supersteps it takes.
+    """
+    if direction not in ("out", "in", "either"):
+        raise ValueError(f"direction must be 'out', 'in' or 'either', not {direction!r}")
+    n = partitions or partitions_for(edges)
+    cols = [c for c in vertices.columns if c != "id"]
+    by_src = materialize(edges.repartition(n, "src"))
+    by_dst = materialize(edges.repartition(n, "dst")) if direction != "out" else None
+    messages = [F.struct(F.col(end).alias("id"), message.alias("msg"), (F.lit(True) if when is None else when).alias("sent"))
+                for end, message, when in (("dst", to_dst, to_dst_when), ("src", to_src, to_src_when)) if message is not None]
+
+    def at(state: DataFrame, end: str) -> DataFrame:
+        return state.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in cols], F.col("active").alias(f"{end}_active"))
+
+    state = materialize(vertices.withColumn("active", F.lit(True)).repartition(n, "id"))
+    step = 0
+    while max_iter is None or step < max_iter:
+        trip = None
+        if direction != "in" or step == 0:
+            trip = by_src.join(at(state, "src").where("src_active"), "src").join(at(state, "dst"), "dst")
+        if direction != "out" and step > 0:
+            back = by_dst.join(at(state, "dst").where("dst_active"), "dst").join(at(state, "src"), "src")
+            trip = back if trip is None else trip.unionByName(back.where("not src_active"))
+        sent = trip.select(F.inline(F.array(*messages))).where("sent").groupBy("id").agg(merge(F.col("msg")).alias("msg"), F.lit(True).alias("got"))
+        got = F.coalesce("got", F.lit(False))
+        new = cut(state.join(sent, "id", "left").select("id", *[F.when(got, vprog[c]).otherwise(F.col(c)).alias(c) for c in cols], got.alias("active")).repartition(n, "id"))
+        state.unpersist()
+        state, step = new, step + 1
+        if state.where("active").isEmpty():
+            break
+    for placed in (by_src, by_dst):
+        if placed is not None:
+            placed.unpersist()
+    return state.drop("active")

@@ -11,16 +11,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.functions.text import _digit_table
+from edgewise.functions.text import _digit_table, edge_line_fields, rating_line_fields
 from edgewise.operators.iterate import materialize, scratch_folder
-from edgewise.sources.sink import write_and_read_back
+from edgewise.operators.saved import SavedTables
+from edgewise.sources.sink import write_and_read_back, write_result
 from edgewise.sources.tables import read_table
 from edgewise.sources.text_lines import (classify_edge_lines, classify_rating_lines, edge_quarantine,
-                                         rating_quarantine, strict_edges, strict_ratings, valid_edges,
-                                         valid_rating_edges)
+                                         number_lines, rating_quarantine, read_text_files, strict_edges,
+                                         strict_ratings, valid_edges, valid_rating_edges)
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_lines").select("line_id", "file", "line_no", "text")
 
 
-def _count(cond) -> F.Column:
+def _count(cond: Column) -> Column:
     return F.count(F.when(cond, 1))
 
 
@@ -74,7 +75,7 @@ class EdgeLoad:
 
 
 def load_edge_list(lines: DataFrame, folder: str) -> EdgeLoad:
-    """Parse edge-list lines, write ``folder/edges`` and ``folder/quarantine``, report counts.
+    """Parse edge-list lines, write ``folder/edges``, ``folder/quarantine`` and the counts in ``folder/report``.
 
     The classified lines are cached once so the two writes and the report
     read the text a single time.
@@ -87,6 +88,7 @@ def load_edge_list(lines: DataFrame, folder: str) -> EdgeLoad:
                          _count(F.col("kind") == "malformed").alias("malformed")).first()
     classified.unpersist()
     report = row.asDict()
+    write_result(lines.sparkSession.createDataFrame([row]), f"{folder}/report")
     log.info("edge-list load into %s: %s", folder, report)
     return EdgeLoad(edges, quarantine, report)
 
@@ -135,7 +137,7 @@ class RatingLoad:
 
 
 def load_ratings(lines: DataFrame, folder: str) -> RatingLoad:
-    """Parse ratings lines, write ``folder/ratings`` and ``folder/quarantine``, report counts."""
+    """Parse ratings lines, write ``folder/ratings``, ``folder/quarantine`` and the counts in ``folder/report``."""
     classified = materialize(classify_rating_lines(lines))
     edges = write_and_read_back(valid_rating_edges(classified), f"{folder}/ratings")
     quarantine = write_and_read_back(rating_quarantine(classified), f"{folder}/quarantine")
@@ -143,6 +145,7 @@ def load_ratings(lines: DataFrame, folder: str) -> RatingLoad:
                          _count(~F.col("valid")).alias("rejected")).first()
     classified.unpersist()
     report = row.asDict()
+    write_result(lines.sparkSession.createDataFrame([row]), f"{folder}/report")
     log.info("ratings load into %s: %s", folder, report)
     return RatingLoad(edges, quarantine, report)
 
@@ -153,6 +156,45 @@ def ratings_load(spark: SparkSession, data_dir: str, folder: str | None = None)
     return load_ratings(rating_lines(spark, data_dir), folder).edges
 
 
+# ---------------------------------------------------------------------------
+# Folders of text files
+
+
+def load_files(spark: SparkSession, path: str, folder: str, fields: dict[str, Column], rejected: Column, skipped: Column,
+               named_by: str | None = None) -> DataFrame:
+    """Parse all text files under ``path``; write ``folder/accepted``, ``folder/quarantine`` and ``folder/report``.
+
+    ``fields`` are the typed columns of a line, a reason among them; ``rejected`` and ``skipped`` say which lines are
+    which. Returns (file, line_no, fields) of all lines that aren't skipped. The text is read once: what is saved
+    of a line before it has its number are its typed fields, and the text only where it is rejected.
+    """
+    tables = SavedTables(spark, "lines")
+    read = read_text_files(spark, path, named_by).withColumns({**fields, "rejected": rejected, "skipped": skipped})
+    saved = tables.save(read.withColumn("text", F.when(F.col("rejected"), F.col("text"))))
+    lines = number_lines(saved).where("not skipped")
+    kept = ["file", "line_no", *fields]
+    accepted = write_and_read_back(lines.where("not rejected").select(kept), f"{folder}/accepted")
+    quarantine = write_and_read_back(lines.where("rejected").select(*kept, "text"), f"{folder}/quarantine")
+    write_result(saved.groupBy("file").agg(F.count("*").alias("lines"), _count(F.col("skipped")).alias("skipped"),
+                                           _count(F.col("rejected")).alias("rejected")), f"{folder}/report")
+    tables.drop(saved)
+    return accepted.unionByName(quarantine.select(kept))
+
+
+def load_edge_files(spark: SparkSession, path: str, folder: str | None = None, named_by: str | None = None) -> DataFrame:
+    """Load job over a folder of edge-list files: (file, line_no, src, dst, reason) of every line that isn't skipped."""
+    f = edge_line_fields(F.col("text"))
+    return load_files(spark, path, folder or scratch_folder(spark, "edge-files"), {k: f[k] for k in ("src", "dst", "reason")},
+                      f["kind"] == "malformed", f["kind"].isin("blank", "comment"), named_by)
+
+
+def load_rating_files(spark: SparkSession, path: str, folder: str | None = None, named_by: str | None = None) -> DataFrame:
+    """Load job over a folder of ratings dumps: (file, line_no, user, item, rating, reason) of every line."""
+    f = rating_line_fields(F.col("text"))
+    return load_files(spark, path, folder or scratch_folder(spark, "rating-files"),
+                      {k: f[k] for k in ("user", "item", "rating", "reason")}, ~f["valid"], F.lit(False), named_by)
+
+
 # ---------------------------------------------------------------------------
 # SQL models of the line rules (DuckDB dialect)
 
@@ -206,6 +248,12 @@ EDGE_LIST_LOAD_SQL = _EDGE_CLASSIFIED + f"""
 select line_id, {_int_val('f0')} as src, {_int_val('f1')} as dst from c where kind = 'edge'
 """
 
+#: Every line with its kind; src, dst and reason as a load job gives them.
+EDGE_LINES_SQL = _EDGE_CLASSIFIED + f""",
+typed as (select line_id, file, line_no, kind, case when kind = 'edge' then {_int_val('f0')} end as src,
+                 case when kind = 'edge' then {_int_val('f1')} end as dst, case when kind = 'malformed' then reason end as reason from c)
+"""
+
 _RATING_CLASSIFIED = f"""
 with t as (select line_id, file, line_no, text,
                   string_split(regexp_replace(text, '\\t+$', ''), chr(9)) as fs from rating_lines),
