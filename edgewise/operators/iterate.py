@@ -11,18 +11,19 @@ partitioning, so joins with pre-partitioned edges need no exchange.
 
 For long jobs ``run_saved`` also writes the state with its round number to a
 folder every ``save_every`` rounds; a restarted job reads the last committed
-round back and performs only the missing rounds.
+round back and performs only the missing rounds. Saved rounds are tied to the
+input and settings they came from.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,38 +129,72 @@ def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
 # Saved, restartable state
 
 
-def last_saved_round(spark: SparkSession, folder: str) -> int | None:
-    """Highest round whose state write committed, or None for a fresh folder."""
-    try:
-        row = spark.read.parquet(f"{folder}/rounds").agg(F.max("round").alias("r")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["r"] is None else int(row["r"])
+def run_key(inputs: list[DataFrame], **settings: object) -> str:
+    """A name for a run that only a run over the same rows with the same settings shares.
 
+    It comes from the count and a hash sum of each input's rows, whatever their order, and from the settings.
+    """
+    seen = [str(settings)]
+    for df in inputs:
+        rows = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.sum(F.xxhash64(F.lit(1), *df.columns).cast("decimal(38,0)"))).first()
+        seen.append(f"{df.dtypes} {tuple(map(str, rows))}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:32]
 
-def save_round(state: DataFrame, folder: str, round_no: int) -> DataFrame:
-    """Write the state of ``round_no`` and then mark the round committed.
 
-    The marker is appended only after the state write succeeded, so a stop
-    in the middle of a write leaves the previous round as the last one.
-    Returns the state read back from the folder (its lineage starts there).
-    """
-    spark = state.sparkSession
-    path = f"{folder}/state/round={round_no:07d}"
-    state.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(round_no,)], "round int").write.mode("append").parquet(f"{folder}/rounds")
-    return load_round(spark, folder, round_no)
+def runs_folder(spark: SparkSession) -> str:
+    """Where jobs without a folder of their own save their rounds: one place for all sessions with the same setting."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/edgewise-runs"
 
 
-def load_round(spark: SparkSession, folder: str, round_no: int) -> DataFrame:
-    return spark.read.parquet(f"{folder}/state/round={round_no:07d}")
+class SavedRounds:
+    """The saved states of one run, in a subfolder that is named after its ``run_key``.
 
+    A run of other input or settings has another subfolder, so it neither finds these states nor disturbs them. A state
+    counts once its mark is written, which follows the rows. Saving a round deletes the one before it, and ``clear``
+    the last one, but only rounds that this object wrote: those of an earlier, stopped run stay where they are.
+    """
 
-def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame], step: Step,
+    def __init__(self, spark: SparkSession, folder: str, key: str) -> None:
+        self.spark, self.folder, self.written = spark, f"{folder.rstrip('/')}/{key}", None
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.files = self.path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def last(self, most: int) -> int | None:
+        """The highest saved round up to ``most``, or None."""
+        if not self.files.exists(self.path(self.folder)):
+            return None
+        marks = [f.getPath().getName() for f in self.files.listStatus(self.path(self.folder))]
+        rounds = [int(m.removesuffix(".done")) for m in marks if m.endswith(".done")]
+        return max((r for r in rounds if r <= most), default=None)
+
+    def load(self, round_no: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{round_no}")
+
+    def save(self, state: DataFrame, round_no: int) -> DataFrame:
+        """Write the state of a round; returns it as read back, so that its lineage starts there."""
+        state.write.mode("overwrite").parquet(f"{self.folder}/{round_no}")
+        self.files.create(self.path(f"{self.folder}/{round_no}.done")).close()
+        before, self.written = self.written, round_no
+        if before not in (None, round_no):
+            self._delete(before)
+        return self.load(round_no)
+
+    def clear(self) -> None:
+        """Delete the last round saved here, for when the run's result is written."""
+        if self.written is not None:
+            self._delete(self.written)
+            self.written = None
+
+    def _delete(self, round_no: int) -> None:
+        self.files.delete(self.path(f"{self.folder}/{round_no}.done"), False)
+        self.files.delete(self.path(f"{self.folder}/{round_no}"), True)
+
+
+def run_saved(saved: SavedRounds, initial: Callable[[], DataFrame], step: Step,
               rounds: int, *, save_every: int = 50, cut_every: int = 1,
               stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
               per_job: int = 1) -> tuple[DataFrame, int]:
-    """Restartable loop: resume from the last saved round in ``folder``.
+    """Restartable loop: goes on from the last round in ``saved``.
 
     ``initial()`` builds round 0 when nothing was saved. The state is saved
     every ``save_every`` rounds and after the last one. ``stop_after`` ends
@@ -167,21 +202,21 @@ def run_saved(spark: SparkSession, folder: str, initial: Callable[[], DataFrame]
     state behind. ``prepare`` re-applies partitioning to a state read back
     from files. Returns (state, rounds done).
     """
-    done = last_saved_round(spark, folder)
+    target = rounds if stop_after is None else min(rounds, stop_after)
+    done = saved.last(target)
     if done is None:
         state, done = initial(), 0
     else:
-        log.info("resuming %s at round %d", folder, done)
-        state = load_round(spark, folder, done)
+        log.info("resuming %s at round %d", saved.folder, done)
+        state = saved.load(done)
     if prepare is not None:
         state = prepare(state)
-    target = rounds if stop_after is None else min(rounds, stop_after)
     while done < target:
         end = min(target, (done // save_every + 1) * save_every)
         state = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False, per_job=per_job)
-        saved = save_round(state, folder, end)
+        kept = saved.save(state, end)
         state.unpersist()
-        state = saved
+        state = kept
         if prepare is not None:
             state = prepare(state)
         done = end

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.iterate import cut, materialize, partitions_for
+from edgewise.operators.placement import PlacedEdges
 
 Agg = Callable[[Column], Column]
 
@@ -117,8 +118,7 @@ def exchange(edges: DataFrame, vertices: DataFrame, *, vprog: dict[str, Column],
         raise ValueError(f"direction must be 'out', 'in' or 'either', not {direction!r}")
     n = partitions or partitions_for(edges)
     cols = [c for c in vertices.columns if c != "id"]
-    by_src = materialize(edges.repartition(n, "src"))
-    by_dst = materialize(edges.repartition(n, "dst")) if direction != "out" else None
+    by_src, by_dst = PlacedEdges(edges, "src", n), PlacedEdges(edges, "dst", n)
     messages = [F.struct(F.col(end).alias("id"), message.alias("msg"), (F.lit(True) if when is None else when).alias("sent"))
                 for end, message, when in (("dst", to_dst, to_dst_when), ("src", to_src, to_src_when)) if message is not None]
 
@@ -130,9 +130,9 @@ def exchange(edges: DataFrame, vertices: DataFrame, *, vprog: dict[str, Column],
     while max_iter is None or step < max_iter:
         trip = None
         if direction != "in" or step == 0:
-            trip = by_src.join(at(state, "src").where("src_active"), "src").join(at(state, "dst"), "dst")
+            trip = by_dst.attach(by_src.join(at(state, "src").where("src_active")), at(state, "dst"))
         if direction != "out" and step > 0:
-            back = by_dst.join(at(state, "dst").where("dst_active"), "dst").join(at(state, "src"), "src")
+            back = by_src.attach(by_dst.join(at(state, "dst").where("dst_active")), at(state, "src"))
             trip = back if trip is None else trip.unionByName(back.where("not src_active"))
         sent = trip.select(F.inline(F.array(*messages))).where("sent").groupBy("id").agg(merge(F.col("msg")).alias("msg"), F.lit(True).alias("got"))
         got = F.coalesce("got", F.lit(False))
@@ -141,7 +141,6 @@ def exchange(edges: DataFrame, vertices: DataFrame, *, vprog: dict[str, Column],
         state, step = new, step + 1
         if state.where("active").isEmpty():
             break
-    for placed in (by_src, by_dst):
-        if placed is not None:
-            placed.unpersist()
+    by_src.unpersist()
+    by_dst.unpersist()
     return state.drop("active")

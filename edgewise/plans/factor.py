@@ -17,7 +17,9 @@ keyed by ``id``. Three models:
 
 Plans: rating edges are cached twice, hash-partitioned by src and by dst,
 and the state keeps hash partitioning by id, so the edge-state joins on
-either side need no exchange; the per-round shuffles are the message
+either side need no exchange. Where a blockbuster item or heavy user has more
+than its share of the edges, they lie in several partitions and its state is
+copied to each (``operators.placement``). The per-round shuffles are the message
 aggregations, which run with partial aggregation (blockbuster items and heavy
 users collapse on the map side). Vector sums are d plain ``sum`` aggregates
 (and d(d+1)/2 for the Gram matrix), so everything except the d x d solve stays
@@ -35,8 +37,9 @@ from pyspark.sql import functions as F
 from edgewise.functions import vectors as vec
 from edgewise.functions.standins import implicit_vector, mod97_vector
 from edgewise.operators.graph import vertex_ids
-from edgewise.operators.iterate import cut, materialize, partitions_for, run_rounds, run_saved
+from edgewise.operators.iterate import SavedRounds, cut, materialize, partitions_for, run_key, run_rounds, run_saved
 from edgewise.operators.messages import aggregate_messages
+from edgewise.operators.placement import PlacedEdges
 from edgewise.operators.solve import solve_spd
 
 log = logging.getLogger(__name__)
@@ -64,13 +67,18 @@ def _side(state: DataFrame, key: str, prefix: str, cols: list[str]) -> DataFrame
 
 
 class RatingLayout:
-    """Rating edges cached once partitioned by src and once by dst."""
+    """Rating edges cached once placed by src and once by dst, hot users and items dealt to several partitions."""
 
     def __init__(self, edges: DataFrame, partitions: int | None = None):
         self.n = partitions or partitions_for(edges)
         base = edges.select("src", "dst", "rating")
-        self.by_src = materialize(base.repartition(self.n, "src"))
-        self.by_dst = materialize(base.repartition(self.n, "dst"))
+        self.by_src = PlacedEdges(base, "src", self.n)
+        self.by_dst = PlacedEdges(base, "dst", self.n)
+        self.edges = self.by_src.edges.select("src", "dst", "rating")
+
+    def triplets(self, users: DataFrame, items: DataFrame) -> DataFrame:
+        """Edges with the state of both ends; ``users`` is keyed by src and ``items`` by dst."""
+        return self.by_dst.attach(self.by_src.join(users), items)
 
     def place(self, state: DataFrame) -> DataFrame:
         return state.repartition(self.n, "id")
@@ -103,8 +111,7 @@ def sgd_updates(trip: DataFrame, d: int, gamma: float, lam: float, lo: float, hi
 def sgd_step(layout: RatingLayout, d: int = D, gamma: float = 0.001, lam: float = 0.001,
              lo: float = 0.0, hi: float = 5.0) -> Callable[[DataFrame, int], DataFrame]:
     def step(state: DataFrame, _i: int) -> DataFrame:
-        trip = (layout.by_src.join(_side(state, "src", "src_", ["factors"]), "src")
-                .join(_side(state, "dst", "dst_", ["factors"]), "dst")
+        trip = (layout.triplets(_side(state, "src", "src_", ["factors"]), _side(state, "dst", "dst_", ["factors"]))
                 .withColumnRenamed("src_factors", "src_f").withColumnRenamed("dst_factors", "dst_f"))
         g = sgd_updates(trip, d, gamma, lam, lo, hi)
         new = F.array(*[F.col("factors").getItem(k) + F.coalesce(F.col(f"g{k}"), F.lit(0.0))
@@ -127,7 +134,7 @@ def sgd(edges: DataFrame, rounds: int = 3, d: int = D, gamma: float = 0.001, lam
 # Alternating least squares
 
 
-def normal_equations(edges: DataFrame, factors: DataFrame, solve_for: str, d: int = D) -> DataFrame:
+def normal_equations(edges: DataFrame | PlacedEdges, factors: DataFrame, solve_for: str, d: int = D) -> DataFrame:
     """Per vertex of side ``solve_for`` ('item' or 'user'): n, b = sum r*x, a = upper(sum x x^T).
 
     x is the factor of the opposite endpoint of each edge.
@@ -170,53 +177,6 @@ def als(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
     return out
 
 
-def solve_against_old(eqs: DataFrame, old: DataFrame, reg: Column, d: int = D) -> DataFrame:
-    """The original program's least-squares update, kept for reproducing its runs.
-
-    Three departures from textbook ALS define it: the system is solved
-    against the vertex's old vector instead of b = sum r*x; the ridge ``reg``
-    is added to every entry of the first matrix row (and, by symmetry, the
-    first column) instead of the diagonal; and a singular system leaves the
-    old vector in place. Only vertices with equations are returned.
-    """
-    j = old.select("id", F.col("factors").alias("_old")).join(eqs, "id")
-    first_row = [F.col("a").getItem(k) + reg for k in range(d)]
-    rest = [F.col("a").getItem(k) for k in range(d, vec.upper_size(d))]
-    a = F.array(*first_row, *rest)
-    y = solve_spd(a, F.col("_old"), F.lit(0.0))
-    return j.select("id", F.coalesce(y, F.col("_old")).alias("factors"))
-
-
-def als_as_written_step(layout: RatingLayout, d: int = D, lam: float = 0.01
-                        ) -> Callable[[DataFrame, int], DataFrame]:
-    """One round of the original update: items (ridge lam * out-degree = 0), then users
-    (ridge lam * ratings given) from the new items; see ``solve_against_old``."""
-    def step(state: DataFrame, _i: int) -> DataFrame:
-        is_user = F.pmod(F.col("id"), F.lit(2)) == 0
-        users, items_old = state.where(is_user), state.where(~is_user)
-        item_eqs = normal_equations(layout.by_src, users, "item", d)
-        items = cut(solve_against_old(item_eqs, items_old, F.lit(0.0), d))
-        user_eqs = normal_equations(layout.by_dst, items, "user", d)
-        new_users = solve_against_old(user_eqs, users, F.lit(lam) * F.col("n"), d)
-        return items.unionByName(new_users)
-    return step
-
-
-def als_as_written(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
-                   partitions: int | None = None) -> DataFrame:
-    """The original ALS loop with its update rule as written: (id, factors).
-
-    Item systems carry no ridge and are solved against the old vector, so
-    items with fewer than d ratings have rank-deficient systems whose result
-    depends on floating-point round-off; use ``als`` for a model.
-    """
-    layout = RatingLayout(edges, partitions)
-    state = materialize(layout.place(initial_factors(edges, d)))
-    out = run_rounds(state, als_as_written_step(layout, d, lam), rounds)
-    layout.release()
-    return out
-
-
 # ---------------------------------------------------------------------------
 # SVD++
 
@@ -248,14 +208,14 @@ def svdpp_initial(edges: DataFrame, mu: float, d: int = D) -> DataFrame:
         "bias", "norm")
 
 
-def implicit_sums(edges_by_dst: DataFrame, state: DataFrame, d: int = D) -> DataFrame:
+def implicit_sums(edges_by_dst: DataFrame | PlacedEdges, state: DataFrame, d: int = D) -> DataFrame:
     """Per user: elementwise sum of v2 (the implicit vector y) of the items it rated."""
     trip = edges_by_dst.join(state.select(F.col("id").alias("dst"), F.col("v2").alias("y")), "dst")
     return (trip.groupBy("src").agg(*vec.sum_components(F.col("y"), d, "y"))
             .select(F.col("src").alias("id"), vec.pack("y", d).alias("ysum")))
 
 
-def refresh_users(edges_by_dst: DataFrame, state: DataFrame, d: int = D) -> DataFrame:
+def refresh_users(edges_by_dst: DataFrame | PlacedEdges, state: DataFrame, d: int = D) -> DataFrame:
     """Phase one: every user's v2 = v1 + norm * sum of its items' v2; items unchanged."""
     ys = implicit_sums(edges_by_dst, state, d)
     v2 = F.when(F.col("ysum").isNotNull(), vec.axpy(F.col("norm"), F.col("ysum"), F.col("v1"), d)) \
@@ -287,10 +247,15 @@ def svdpp_updates(trip: DataFrame, mu: float, d: int = D, lo: float = 0.0, hi: f
     return aggregate_messages(trip, to_src=to_src, to_dst=to_dst)
 
 
-def svdpp_triplets(edges_by_src: DataFrame, state: DataFrame) -> DataFrame:
+def svdpp_sides(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole state keyed by src with columns u_*, and keyed by dst with columns i_*."""
     cols = ["v1", "v2", "bias", "norm"]
-    return (edges_by_src.join(_side(state, "src", "u_", cols), "src")
-            .join(_side(state, "dst", "i_", cols), "dst"))
+    return _side(state, "src", "u_", cols), _side(state, "dst", "i_", cols)
+
+
+def svdpp_triplets(edges: DataFrame, state: DataFrame) -> DataFrame:
+    users, items = svdpp_sides(state)
+    return edges.join(users, "src").join(items, "dst")
 
 
 def svdpp_step(layout: RatingLayout, mu: float, d: int = D, lo: float = 0.0, hi: float = 5.0,
@@ -299,7 +264,7 @@ def svdpp_step(layout: RatingLayout, mu: float, d: int = D, lo: float = 0.0, hi:
 
     def step(state: DataFrame, _i: int) -> DataFrame:
         refreshed = cut(refresh_users(layout.by_dst, state, d))
-        upd = svdpp_updates(svdpp_triplets(layout.by_src, refreshed), mu, d, lo, hi, **rates)
+        upd = svdpp_updates(layout.triplets(*svdpp_sides(refreshed)), mu, d, lo, hi, **rates)
 
         def plus(col: str, prefix: str) -> Column:
             return F.array(*[F.col(col).getItem(k) + F.coalesce(F.col(f"{prefix}{k}"), F.lit(0.0))
@@ -314,8 +279,8 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
           partitions: int | None = None, **rates: float) -> tuple[DataFrame, float]:
     """SVD++ training: returns (state with id, v1, v2, bias, norm) and mu."""
     layout = RatingLayout(edges, partitions)
-    mu = mean_rating(layout.by_src)
-    state = materialize(layout.place(svdpp_initial(layout.by_src, mu, d)))
+    mu = mean_rating(layout.edges)
+    state = materialize(layout.place(svdpp_initial(layout.edges, mu, d)))
     out = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds)
     layout.release()
     return out, mu
@@ -328,36 +293,36 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
 def saved_factor_run(model: str, edges: DataFrame, folder: str, rounds: int, *, d: int = D,
                      save_every: int = 50, stop_after: int | None = None,
                      partitions: int | None = None,
-                     **params) -> tuple[DataFrame, int, float | None]:
-    """Run ``model`` ('sgd' | 'als' | 'svdpp') saving state to ``folder`` every
-    ``save_every`` rounds; a restart resumes at the last saved round.
+                     **params) -> tuple[DataFrame, int, float | None, SavedRounds]:
+    """Run ``model`` ('sgd' | 'als' | 'svdpp') saving state under ``folder`` every
+    ``save_every`` rounds; a restart with the same input and settings resumes at the last saved round.
 
-    Returns (state, rounds done, mu or None).
+    Returns (state, rounds done, mu or None, saved rounds to clear once the result is written).
     """
-    spark = edges.sparkSession
+    saved = SavedRounds(edges.sparkSession, folder, run_key([edges], model=model, d=d, **params))
     layout = RatingLayout(edges, partitions)
     mu = None
     if model == "sgd":
         def initial() -> DataFrame:
-            return layout.place(initial_factors(layout.by_src, d))
+            return layout.place(initial_factors(layout.edges, d))
         step = sgd_step(layout, d, **params)
     elif model == "als":
         def initial() -> DataFrame:
-            return layout.place(initial_factors(layout.by_src, d))
+            return layout.place(initial_factors(layout.edges, d))
         step = als_step(layout, d, **params)
     elif model == "svdpp":
-        mu = mean_rating(layout.by_src)
+        mu = mean_rating(layout.edges)
         lo, hi = params.pop("lo", 0.0), params.pop("hi", 5.0)
 
         def initial() -> DataFrame:
-            return layout.place(svdpp_initial(layout.by_src, mu, d))
+            return layout.place(svdpp_initial(layout.edges, mu, d))
         step = svdpp_step(layout, mu, d, lo, hi, **params)
     else:
         raise ValueError(f"unknown model {model!r}")
-    state, done = run_saved(spark, folder, initial, step, rounds, save_every=save_every,
+    state, done = run_saved(saved, initial, step, rounds, save_every=save_every,
                             stop_after=stop_after, prepare=layout.place)
     layout.release()
-    return state, done, mu
+    return state, done, mu, saved
 
 
 # ---------------------------------------------------------------------------

@@ -356,7 +356,7 @@ def follow_pagerank_resumed(spark: SparkSession, data_dir: str, rounds: int = RA
     e = follow_edges(spark, data_dir)
     folder = folder or scratch_folder(spark, "pagerank-state")
     rank.saved_rank_run(e, folder, rounds, save_every=5, stop_after=stop_at)
-    state, done = rank.saved_rank_run(e, folder, rounds, save_every=5)
+    state, done, _ = rank.saved_rank_run(e, folder, rounds, save_every=5)
     return state.select("id", "rank", F.lit(done).cast("int").alias("rounds_done"))
 
 

@@ -4,16 +4,18 @@ Every job follows the same shape:
 
 1. parse the text lines with the validating reader, writing the typed rows
    and a quarantine table (file, line number, reason) under the job folder;
-2. report the sizes it is about to iterate over;
+2. write the sizes it is about to iterate over to ``<folder>/graph`` or
+   ``<folder>/load/report``;
 3. run the iterative model with its state saved every ``save_every``
-   rounds under ``<folder>/state``, so a job that is stopped (or loses its
-   driver) and is started again with the same folder resumes at the last
-   saved round instead of round 0;
-4. write the result table to ``<folder>/result`` (overwriting) and return
-   it as read back from there.
-
-The job folder defaults to a fresh folder under the session's checkpoint
-directory; pass one explicitly to make a restart find the earlier state.
+   rounds, so a job that is stopped (or loses its driver) and is started
+   again over the same input resumes at the last saved round instead of
+   round 0; a run over other input never takes that state;
+4. write the result table to ``<folder>/result`` (overwriting), delete the
+   saved rounds, and return the table as read back from there.
+
+Without a job folder, tables go to a fresh folder under the session's
+checkpoint directory, and saved rounds to a place there that a restarted
+job finds again.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 
 from edgewise.operators.components import connected_components
 from edgewise.operators.graph import graph_counts
-from edgewise.operators.iterate import scratch_folder
+from edgewise.operators.iterate import SavedRounds, runs_folder, scratch_folder
 from edgewise.plans import factor, rank
 from edgewise.plans.text_loads import follow_lines, load_edge_list, load_ratings, rating_lines
-from edgewise.sources.sink import write_and_read_back
+from edgewise.sources.sink import write_and_read_back, write_result
 from edgewise.sources.tables import trust_seeds
 
 log = logging.getLogger(__name__)
@@ -37,10 +39,18 @@ JOB_ROUNDS = 2000
 D = factor.D
 
 
+def _finish(result: DataFrame, folder: str, saved: SavedRounds) -> DataFrame:
+    """Write the result table, then delete the run's saved rounds, which nothing needs any more."""
+    out = write_and_read_back(result, f"{folder}/result")
+    saved.clear()
+    return out
+
+
 def _load_follow_graph(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     load = load_edge_list(follow_lines(spark, data_dir), f"{folder}/load")
     edges = load.edges.select("src", "dst")
     counts = graph_counts(edges).first().asDict()
+    write_result(spark.createDataFrame([counts]), f"{folder}/graph")
     log.info("follow graph from text: %s lines %s, graph %s", folder, load.report, counts)
     return edges
 
@@ -48,22 +58,22 @@ def _load_follow_graph(spark: SparkSession, data_dir: str, folder: str) -> DataF
 def pagerank_job(spark: SparkSession, data_dir: str, folder: str | None = None,
                  rounds: int = JOB_ROUNDS, save_every: int = 100) -> DataFrame:
     """Edge-list text -> validated follow multigraph -> static PageRank -> rank table (id, rank)."""
-    folder = folder or scratch_folder(spark, "pagerank-job")
+    saves, folder = folder or runs_folder(spark), folder or scratch_folder(spark, "pagerank-job")
     edges = _load_follow_graph(spark, data_dir, folder)
-    state, done = rank.saved_rank_run(edges, f"{folder}/state", rounds, save_every=save_every)
+    state, done, saved = rank.saved_rank_run(edges, f"{saves}/state", rounds, save_every=save_every)
     log.info("pagerank job: %d rounds done", done)
-    return write_and_read_back(state.select("id", "rank"), f"{folder}/result")
+    return _finish(state.select("id", "rank"), folder, saved)
 
 
 def trustrank_job(spark: SparkSession, data_dir: str, folder: str | None = None,
                   rounds: int = JOB_ROUNDS, save_every: int = 100) -> DataFrame:
     """Edge-list text plus vetted seeds -> TrustRank -> trust table (id, rank)."""
-    folder = folder or scratch_folder(spark, "trustrank-job")
+    saves, folder = folder or runs_folder(spark), folder or scratch_folder(spark, "trustrank-job")
     edges = _load_follow_graph(spark, data_dir, folder)
-    state, done = rank.saved_rank_run(edges, f"{folder}/state", rounds, seeds=trust_seeds(spark, data_dir),
+    state, done, saved = rank.saved_rank_run(edges, f"{saves}/state", rounds, seeds=trust_seeds(spark, data_dir),
                                       save_every=save_every)
     log.info("trustrank job: %d rounds done", done)
-    return write_and_read_back(state.select("id", "rank"), f"{folder}/result")
+    return _finish(state.select("id", "rank"), folder, saved)
 
 
 def components_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -84,23 +94,23 @@ def _load_rating_graph(spark: SparkSession, data_dir: str, folder: str) -> DataF
 def sgd_job(spark: SparkSession, data_dir: str, folder: str | None = None,
             rounds: int = JOB_ROUNDS, save_every: int = 100) -> DataFrame:
     """Ratings text -> full-batch gradient factorization (d = 8, gamma = lambda = 0.001) -> factors."""
-    folder = folder or scratch_folder(spark, "sgd-job")
+    saves, folder = folder or runs_folder(spark), folder or scratch_folder(spark, "sgd-job")
     edges = _load_rating_graph(spark, data_dir, folder)
-    state, done, _ = factor.saved_factor_run("sgd", edges, f"{folder}/state", rounds, d=D,
+    state, done, _, saved = factor.saved_factor_run("sgd", edges, f"{saves}/state", rounds, d=D,
                                              save_every=save_every, gamma=0.001, lam=0.001)
     log.info("sgd job: %d rounds done", done)
-    return write_and_read_back(state.select(F.col("id").alias("vertex_id"), "factors"), f"{folder}/result")
+    return _finish(state.select(F.col("id").alias("vertex_id"), "factors"), folder, saved)
 
 
 def als_job(spark: SparkSession, data_dir: str, folder: str | None = None,
             rounds: int = JOB_ROUNDS, save_every: int = 100) -> DataFrame:
     """Ratings text -> alternating least squares (d = 8, lambda = 0.01 per own count) -> factors."""
-    folder = folder or scratch_folder(spark, "als-job")
+    saves, folder = folder or runs_folder(spark), folder or scratch_folder(spark, "als-job")
     edges = _load_rating_graph(spark, data_dir, folder)
-    state, done, _ = factor.saved_factor_run("als", edges, f"{folder}/state", rounds, d=D,
+    state, done, _, saved = factor.saved_factor_run("als", edges, f"{saves}/state", rounds, d=D,
                                              save_every=save_every, lam=0.01)
     log.info("als job: %d rounds done", done)
-    return write_and_read_back(state.select(F.col("id").alias("vertex_id"), "factors"), f"{folder}/result")
+    return _finish(state.select(F.col("id").alias("vertex_id"), "factors"), folder, saved)
 
 
 SVDPP_JOB_RATE = 1e-40
@@ -109,12 +119,12 @@ SVDPP_JOB_RATE = 1e-40
 def svdpp_job(spark: SparkSession, data_dir: str, folder: str | None = None,
               rounds: int = JOB_ROUNDS, save_every: int = 100, rate: float = SVDPP_JOB_RATE) -> DataFrame:
     """Ratings text -> SVD++ (d = 8, every learning rate ``rate``, clamp 0..5) -> model table."""
-    folder = folder or scratch_folder(spark, "svdpp-job")
+    saves, folder = folder or runs_folder(spark), folder or scratch_folder(spark, "svdpp-job")
     edges = _load_rating_graph(spark, data_dir, folder)
-    state, done, mu = factor.saved_factor_run(
-        "svdpp", edges, f"{folder}/state", rounds, d=D, save_every=save_every, lo=0.0, hi=5.0,
+    state, done, mu, saved = factor.saved_factor_run(
+        "svdpp", edges, f"{saves}/state", rounds, d=D, save_every=save_every, lo=0.0, hi=5.0,
         gamma1=rate, gamma2=rate, gamma6=rate, gamma7=rate)
     log.info("svdpp job: %d rounds done", done)
     model = state.select(F.col("id").alias("vertex_id"), "v1", "v2", "bias", "norm",
                          F.lit(mu).cast("double").alias("mu"))
-    return write_and_read_back(model, f"{folder}/result")
+    return _finish(model, folder, saved)

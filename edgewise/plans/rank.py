@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.graph import edge_weights, vertex_ids
-from edgewise.operators.iterate import (materialize, partitions_for, run_rounds,
+from edgewise.operators.iterate import (SavedRounds, materialize, partitions_for, run_key, run_rounds,
                                         run_saved)
 from edgewise.operators.pregel import pregel
 
@@ -114,14 +114,15 @@ def trustrank(edges: DataFrame, seeds: DataFrame, rounds: int = 20, reset: float
 
 def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFrame | None = None,
                    reset: float = RESET, save_every: int = 50, stop_after: int | None = None,
-                   partitions: int | None = None, cut_every: int = 1) -> tuple[DataFrame, int]:
-    """PageRank (or TrustRank with ``seeds``) that saves its state to ``folder``
-    every ``save_every`` rounds and resumes from the last saved round.
+                   partitions: int | None = None, cut_every: int = 1) -> tuple[DataFrame, int, SavedRounds]:
+    """PageRank (or TrustRank with ``seeds``) that saves its state under ``folder``
+    every ``save_every`` rounds and resumes from the last saved round of the same input and settings.
 
-    Returns (id, rank) and the number of rounds done.
+    Returns (id, rank), the number of rounds done, and the saved rounds, to clear once the result is written.
     """
     spark = edges.sparkSession
     n = partitions or partitions_for(edges)
+    saved = SavedRounds(spark, folder, run_key([edges, *([] if seeds is None else [seeds])], reset=reset))
     w = weighted_edges(edges, n)
     vertices = vertex_ids(edges)
     base = materialize((vertices if seeds is None else trust_scores(vertices, seeds)).repartition(n, "id"))
@@ -129,12 +130,12 @@ def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFra
 
     def initial() -> DataFrame:
         return base.select("id", F.lit(reset if seeds is None else RESET).alias("rank"))
-    state, done = run_saved(spark, folder, initial, step, rounds, save_every=save_every,
+    state, done = run_saved(saved, initial, step, rounds, save_every=save_every,
                             cut_every=cut_every, stop_after=stop_after,
                             prepare=lambda s: s.repartition(n, "id"), per_job=ROUNDS_PER_JOB)
     w.unpersist()
     base.unpersist()
-    return state.select("id", "rank"), done
+    return state.select("id", "rank"), done, saved
 
 
 def accumulating_rank(edges: DataFrame, supersteps: int = 6, reset: float = RESET,

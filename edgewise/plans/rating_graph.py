@@ -336,13 +336,6 @@ def als(spark: SparkSession, data_dir: str, rounds: int = FEW_ROUNDS_ALS) -> Dat
     return out.select(F.col("id").alias("vertex_id"), "factors")
 
 
-def als_as_written(spark: SparkSession, data_dir: str, rounds: int = FEW_ROUNDS_ALS) -> DataFrame:
-    """The original least-squares update rule, d = 8, lambda 0.01, for reproducing its runs
-    (see ``factor.solve_against_old``)."""
-    out = factor.als_as_written(rating_edges(spark, data_dir), rounds, D, LAMBDA_ALS)
-    return out.select(F.col("id").alias("vertex_id"), "factors")
-
-
 def _score_probes(spark: SparkSession, data_dir: str, users: DataFrame, items: DataFrame,
                   prediction: Column) -> DataFrame:
     """Every probe with a prediction from user state (u_*) and item state (i_*); null when either is missing."""

@@ -136,27 +136,3 @@ def svdpp(edges: pd.DataFrame, rounds: int, g1=0.007, g2=0.007, g6=0.005, g7=0.0
         v1, v2, bias = v1 + dv1, v2 + dv2, bias + db
     return pd.DataFrame({"vertex_id": g.ids, "v1": list(v1), "v2": list(v2), "bias": bias,
                          "norm": norm, "mu": mu}), mu
-
-
-def als_as_written(edges: pd.DataFrame, rounds: int, d: int, lam: float = 0.01) -> pd.DataFrame:
-    """The original update: solve against the old vector, ridge lam * out-degree on the first
-    row and column, a singular system keeps the old vector."""
-    g = Indexed(edges.src, edges.dst)
-    v = np.asarray(g.ids, dtype=np.int64) % 97
-    f = np.stack([((v * (31 + 2 * k) + 17 * (k + 1)) % 97) / 97.0 for k in range(d)], axis=1)
-    for _ in range(rounds):
-        for own, other, ridge in ((g.d, g.s, False), (g.s, g.d, True)):
-            new = f.copy()
-            for pos in np.unique(own):
-                hit = own == pos
-                x = f[other[hit]]
-                a = x.T @ x
-                reg = lam * hit.sum() if ridge else 0.0
-                a[0, :] += reg
-                a[1:, 0] += reg
-                try:
-                    new[pos] = np.linalg.solve(a, f[pos])
-                except np.linalg.LinAlgError:
-                    pass
-            f = new
-    return pd.DataFrame({"id": g.ids, "factors": list(f)})

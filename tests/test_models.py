@@ -136,31 +136,32 @@ def test_svdpp_job(spark, small_dir, text_rating_edges, tmp_path):
 
 
 def test_job_resumes_from_saved_round(spark, small_dir, text_rating_edges, tmp_path):
-    folder = str(tmp_path / "job")
     from edgewise.plans import factor
-    from edgewise.operators.iterate import last_saved_round
-
-    edges = spark.createDataFrame(text_rating_edges)
-    factor.saved_factor_run("sgd", edges, f"{folder}/state", 9, save_every=4, stop_after=5,
-                            gamma=0.001, lam=0.001)
-    assert last_saved_round(spark, f"{folder}/state") == 5
-    state, done, _ = factor.saved_factor_run("sgd", edges, f"{folder}/state", 9, save_every=4,
-                                             gamma=0.001, lam=0.001)
-    assert done == 9
+
+    folder, edges = str(tmp_path / "job"), spark.createDataFrame(text_rating_edges)
+    settings = dict(save_every=4, gamma=0.001, lam=0.001)
+    _, _, _, stopped = factor.saved_factor_run("sgd", edges, folder, 9, stop_after=5, **settings)
+    assert stopped.last(9) == 5 and stopped.last(4) is None
+    state, done, _, saved = factor.saved_factor_run("sgd", edges, folder, 9, **settings)
+    assert done == 9 and saved.folder == stopped.folder
     got = state.select(state["id"].alias("vertex_id"), "factors")
     assert_same_rows(got, brute.sgd(text_rating_edges, 9), ["vertex_id"], rel=1e-9)
-
-
-def test_als_as_written_matches_brute_force(spark):
-    from edgewise.plans import factor
-    # Small made-up rating graph: users 2u, items 2i+1, a repeated rating and a heavy user.
-    rows = [(0, 1, 4.0), (0, 3, 2.5), (0, 5, 1.0), (2, 1, 3.0), (2, 3, 5.0), (2, 7, 0.5),
-            (4, 5, 4.5), (4, 7, 2.0), (4, 1, 1.5), (4, 1, 1.5), (6, 3, 3.5), (6, 5, 2.0),
-            (6, 7, 4.0), (6, 1, 5.0), (8, 7, 1.0), (8, 3, 4.0)]
-    pdf = pd.DataFrame(rows, columns=["src", "dst", "rating"])
-    edges = spark.createDataFrame(pdf, "src bigint, dst bigint, rating double")
-    # Solving against the old vector lets values grow by orders of magnitude per round, and from
-    # the second round on some systems are singular up to round-off, where summation order decides
-    # between a solution and keeping the old vector; so one round is compared.
-    got = factor.als_as_written(edges, rounds=1, d=2, lam=0.01)
-    assert_same_rows(got, brute.als_as_written(pdf, 1, 2, 0.01), ["id"], rel=1e-7, abs_=1e-9)
+    saved.clear()
+    assert saved.last(9) == 5  # what the stopped run left isn't this run's to delete
+
+
+def test_saved_rounds_of_other_input_or_settings_are_not_taken(spark, tmp_path):
+    from edgewise.plans import rank
+
+    pairs = [(1, 2), (2, 3), (3, 1), (3, 4)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    _, done, first = rank.saved_rank_run(edges, str(tmp_path), 6, save_every=2)
+    assert done == 6 and [first.last(r) for r in (5, 6, 7)] == [None, 6, 6]  # rounds before the last one are gone
+    more = [*pairs, (4, 1)]
+    got, _, other = rank.saved_rank_run(spark.createDataFrame(more, "src long, dst long"), str(tmp_path), 6, save_every=2)
+    assert other.folder != first.folder
+    assert_same_rows(got, brute.pagerank(pd.DataFrame(more, columns=["src", "dst"]), 6), ["id"], rel=1e-12)
+    assert rank.saved_rank_run(edges, str(tmp_path), 6, reset=0.2)[2].folder != first.folder
+    fewer, done, _ = rank.saved_rank_run(edges, str(tmp_path), 3)
+    assert done == 3
+    assert_same_rows(fewer, brute.pagerank(pd.DataFrame(pairs, columns=["src", "dst"]), 3), ["id"], rel=1e-12)
