@@ -14,6 +14,7 @@ map side, so the shuffle carries at most one record per id and map task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -100,9 +101,12 @@ def partition_edges(edges: DataFrame, strategy: str = "canonical", n: int | None
 
     ``canonical``: hash of the unordered pair, so (a, b) and (b, a) land in the
     same partition. ``random``: hash of the ordered pair. ``source``: hash of
-    src, the layout the iteration helpers use for edge-state joins.
+    src, the layout the iteration helpers use for edge-state joins. ``grid``:
+    the cell of ``grid_cell``, for an ``n`` that is a square number.
     """
     n = n or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if strategy == "grid":
+        return edges.repartitionById(n, grid_cell(isqrt(n)))
     if strategy == "canonical":
         keys = [F.least("src", "dst"), F.greatest("src", "dst")]
     elif strategy == "random":
@@ -114,6 +118,16 @@ def partition_edges(edges: DataFrame, strategy: str = "canonical", n: int | None
     return edges.repartition(n, *keys)
 
 
+def grid_cell(side: int) -> Column:
+    """Partition of an edge (src, dst) on a grid: its row follows from src and its column from dst.
+
+    All edges that name a vertex lie in one row and one column, so they touch at most 2 * side - 1 of the side * side
+    partitions, and no more than so many need a copy of the vertex's state.
+    """
+    row, column = (F.pmod(F.xxhash64(F.lit(salt), end), F.lit(side)) for salt, end in ((1, "src"), (2, "dst")))
+    return (row * side + column).cast("int")
+
+
 def dense_index(df: DataFrame, name: str = "index") -> DataFrame:
     """``df`` with a dense 0-based row number ``name`` (bigint), computed without a global sort.
 

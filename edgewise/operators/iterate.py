@@ -21,7 +21,8 @@ import hashlib
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +88,37 @@ def materialize(df: DataFrame) -> DataFrame:
 def cut(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: write to the checkpoint folder, drop the lineage."""
     checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
-def run_rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
+@contextmanager
+def fixed_layout(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Within it, every shuffle makes ``partitions`` partitions and joins keep the placement of their inputs.
+
+    Rounds that join tables placed in as many partitions then shuffle nothing but their messages. A broadcast or a new
+    plan for each stage would cost more than a whole round of a small graph.
+    """
+    if partitions is None:
+        yield
+        return
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_rounds(state: DataFrame, step: Step, rounds: int, *, partitions: int | None = None, **how) -> DataFrame:
+    """Apply ``step`` up to round ``rounds`` in a ``fixed_layout`` of so many partitions; see ``_rounds``."""
+    with fixed_layout(state.sparkSession, partitions):
+        return _rounds(state, step, rounds, **how)
+
+
+def _rounds(state: DataFrame, step: Step, rounds: int, *, first: int = 0,
                cut_every: int = 1, until: Callable[[DataFrame], bool] | None = None,
                cut_last: bool = True, per_job: int = 1) -> DataFrame:
     """Apply ``step(state, i)`` for i in [first, rounds); return the final state.
@@ -193,7 +218,7 @@ class SavedRounds:
 def run_saved(saved: SavedRounds, initial: Callable[[], DataFrame], step: Step,
               rounds: int, *, save_every: int = 50, cut_every: int = 1,
               stop_after: int | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
-              per_job: int = 1) -> tuple[DataFrame, int]:
+              per_job: int = 1, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Restartable loop: goes on from the last round in ``saved``.
 
     ``initial()`` builds round 0 when nothing was saved. The state is saved
@@ -213,7 +238,7 @@ def run_saved(saved: SavedRounds, initial: Callable[[], DataFrame], step: Step,
         state = prepare(state)
     while done < target:
         end = min(target, (done // save_every + 1) * save_every)
-        state = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False, per_job=per_job)
+        state = run_rounds(state, step, end, first=done, cut_every=cut_every, cut_last=False, per_job=per_job, partitions=partitions)
         kept = saved.save(state, end)
         state.unpersist()
         state = kept

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.standins import probe_state
-from edgewise.operators.graph import (degree_table, edge_weights, graph_counts, in_degrees,
+from edgewise.operators.graph import (degree_table, edge_weights, graph_counts, grid_cell, in_degrees,
                                       out_degrees, partition_edges, vertex_ids)
 from edgewise.operators.iterate import scratch_folder
 from edgewise.operators.messages import (active_edges, aggregate_messages, inner_join_vertices,
@@ -98,6 +98,11 @@ def follow_edges_placed(spark: SparkSession, data_dir: str, partitions: int = 20
     return placed.select("src", "dst", F.spark_partition_id().alias("part"))
 
 
+def follow_edges_on_grid(spark: SparkSession, data_dir: str, side: int = 16) -> DataFrame:
+    """Follows rows placed on a grid of side * side partitions, in which even the most followed account touches few."""
+    return partition_edges(follow_edges(spark, data_dir), "grid", side * side).withColumn("part", grid_cell(side))
+
+
 def follow_out_degree_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Out-degree per source written to a folder (overwriting) and read back."""
     table = out_degrees(follow_edges(spark, data_dir)).select("id", "out_degree")

@@ -21,17 +21,20 @@ job finds again.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators.components import connected_components
 from edgewise.operators.graph import graph_counts
-from edgewise.operators.iterate import SavedRounds, runs_folder, scratch_folder
+from edgewise.operators.hops import nearest_start
+from edgewise.operators.iterate import SavedRounds, materialize, runs_folder, scratch_folder
 from edgewise.plans import factor, rank
 from edgewise.plans.text_loads import follow_lines, load_edge_list, load_ratings, rating_lines
 from edgewise.sources.sink import write_and_read_back, write_result
-from edgewise.sources.tables import trust_seeds
+from edgewise.sources.tables import read_table, trust_seeds
+from edgewise.streaming.current_follows import current_follows, pair_times
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +79,46 @@ def trustrank_job(spark: SparkSession, data_dir: str, folder: str | None = None,
     return _finish(state.select("id", "rank"), folder, saved)
 
 
+def trust_hops(spark: SparkSession, data_dir: str, folder: str | None = None, least: float = 0.5) -> DataFrame:
+    """Edge-list text plus vetted seeds -> hops from each account to the nearest one with a score of ``least`` or more, and that one."""
+    edges = load_edge_list(follow_lines(spark, data_dir), f"{folder or scratch_folder(spark, 'trust-hops')}/load").edges
+    trusted = trust_seeds(spark, data_dir).where(F.col("score") >= least)
+    return nearest_start(edges, trusted).withColumnRenamed("start", "seed")
+
+
+def settled_rounds(accounts: int, reset: float = rank.RESET, most: float = 1e-9) -> int:
+    """Rounds after which no rank is further than ``most`` from its final value.
+
+    A round shrinks the summed error by 1 - reset at least, and the ranks sum to no more than the number of accounts.
+    """
+    return math.ceil(math.log(most / max(accounts, 1)) / math.log(1 - reset))
+
+
+def _settled_ranks(edges: DataFrame, folder: str, name: str) -> DataFrame:
+    """Final ranks of the edges' accounts, written to ``folder/name``, next to the size of the graph."""
+    counts = graph_counts(edges).first()
+    write_result(edges.sparkSession.createDataFrame([counts]), f"{folder}/{name}-graph")
+    state, _, saved = rank.saved_rank_run(edges, f"{folder}/state", settled_rounds(counts["vertices"]))
+    out = write_and_read_back(state, f"{folder}/{name}")
+    saved.clear()
+    return out
+
+
+def rank_refresh_job(spark: SparkSession, data_dir: str, folder: str | None = None, until: str = "2026-01-01 00:00:00 UTC") -> DataFrame:
+    """Final ranks over the follows loaded before ``until``, then over all, in one folder: (id, old_rank, rank)."""
+    folder = folder or scratch_folder(spark, "rank-refresh")
+    follows = read_table(spark, data_dir, "follows")
+    old = _settled_ranks(follows.where(F.col("loaded_at") < F.lit(until).cast("timestamp")).select("src", "dst"), folder, "before")
+    new = _settled_ranks(follows.select("src", "dst"), folder, "after")
+    return new.join(old.withColumnRenamed("rank", "old_rank"), "id", "left").select("id", "old_rank", "rank")
+
+
+def current_rank_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Final ranks of the accounts that follows which haven't ended connect."""
+    times = pair_times(read_table(spark, data_dir, "follows"), read_table(spark, data_dir, "unfollows"))
+    return _settled_ranks(materialize(current_follows(times).select("src", "dst")), folder or scratch_folder(spark, "current-rank"), "ranks")
+
+
 def components_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Edge-list text -> validated follow graph -> groups of accounts that follows connect (id, component, size)."""
     folder = folder or scratch_folder(spark, "components-job")

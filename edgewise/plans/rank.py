@@ -54,9 +54,8 @@ def trust_scores(vertices: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def rank_messages(w: DataFrame, state: DataFrame) -> DataFrame:
     """Per destination id: m = sum of rank(src) * weight over its in-edges."""
-    return (w.join(state.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("weight")).alias("m"))
-            .withColumnRenamed("dst", "id"))
+    return (w.join(state.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
+            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("weight")).alias("m")))
 
 
 def pagerank_step(w: DataFrame, base: DataFrame, reset: float = RESET):
@@ -64,7 +63,7 @@ def pagerank_step(w: DataFrame, base: DataFrame, reset: float = RESET):
     previous state is read once per round and the plan grows linearly."""
     def step(state: DataFrame, _i: int) -> DataFrame:
         m = rank_messages(w, state)
-        return (base.join(m, "id", "left")
+        return (base.join(m.hint("shuffle_hash"), "id", "left")
                 .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("m"), F.lit(0.0)))
                         .alias("rank")))
     return step
@@ -81,7 +80,7 @@ def trustrank_step(w: DataFrame, base: DataFrame, reset: float = RESET, on_no_me
         propagated = F.lit(1.0 - reset) * F.col("m")
         otherwise = F.lit(RESET) + F.lit(i * reset) * F.col("score") if on_no_message == "keep" else F.lit(0.0)
         new = F.when(F.col("m").isNotNull(), propagated).otherwise(otherwise) + F.lit(reset) * F.col("score")
-        return base.join(m, "id", "left").select("id", new.alias("rank"))
+        return base.join(m.hint("shuffle_hash"), "id", "left").select("id", new.alias("rank"))
     return step
 
 
@@ -92,7 +91,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, reset: float = RESET,
     w = weighted_edges(edges, n)
     base = materialize(vertex_ids(edges).repartition(n, "id"))
     state = base.select("id", F.lit(reset).alias("rank"))
-    out = run_rounds(state, pagerank_step(w, base, reset), rounds, cut_every=cut_every, per_job=ROUNDS_PER_JOB)
+    out = run_rounds(state, pagerank_step(w, base, reset), rounds, cut_every=cut_every, per_job=ROUNDS_PER_JOB, partitions=n)
     w.unpersist()
     base.unpersist()
     return out
@@ -106,7 +105,7 @@ def trustrank(edges: DataFrame, seeds: DataFrame, rounds: int = 20, reset: float
     w = weighted_edges(edges, n)
     base = materialize(trust_scores(vertex_ids(edges), seeds).repartition(n, "id"))
     state = base.select("id", F.lit(RESET).alias("rank"))
-    out = run_rounds(state, trustrank_step(w, base, reset, on_no_message), rounds, cut_every=cut_every, per_job=ROUNDS_PER_JOB)
+    out = run_rounds(state, trustrank_step(w, base, reset, on_no_message), rounds, cut_every=cut_every, per_job=ROUNDS_PER_JOB, partitions=n)
     w.unpersist()
     base.unpersist()
     return out
@@ -132,7 +131,7 @@ def saved_rank_run(edges: DataFrame, folder: str, rounds: int, *, seeds: DataFra
         return base.select("id", F.lit(reset if seeds is None else RESET).alias("rank"))
     state, done = run_saved(saved, initial, step, rounds, save_every=save_every,
                             cut_every=cut_every, stop_after=stop_after,
-                            prepare=lambda s: s.repartition(n, "id"), per_job=ROUNDS_PER_JOB)
+                            prepare=lambda s: s.repartition(n, "id"), per_job=ROUNDS_PER_JOB, partitions=n)
     w.unpersist()
     base.unpersist()
     return state.select("id", "rank"), done, saved

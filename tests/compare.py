@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("follows", "follow_lines", "ratings", "rating_lines", "rating_probes", "trust_seeds")
+TABLES = ("follows", "unfollows", "follow_lines", "ratings", "rating_lines", "rating_probes", "trust_seeds")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
@@ -24,6 +24,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if v is pd.NA:
+        return math.nan
     if isinstance(v, (float, np.floating)):
         return float(v)
     if v is None or (isinstance(v, float) and math.isnan(v)):
