@@ -53,7 +53,15 @@ def _redrawn(value: Column, number: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _surrogate(kind: Column, value: Column, woman: Column, number: Column) -> Column:
+def _longer(kind: Column, number: Column, turn: Column) -> Column:
+    """What a surrogate gets on top when shorter ones ran out: with every further turn, two more letters or digits."""
+    size = F.greatest((turn - 2) * 2, F.lit(0))
+    digits = _redrawn(F.repeat(F.lit("0"), size), F.reverse(number))
+    return F.when(size == 0, "").when(kind.isin("name", "email"), _redrawn(F.repeat(F.lit("a"), size), F.reverse(number))) \
+        .when(kind == "address", F.concat(F.lit(":"), digits)).otherwise(digits)
+
+
+def _surrogate(kind: Column, value: Column, woman: Column, number: Column, more: Column) -> Column:
     local, host = F.substring_index(value, "@", 1), F.substring_index(F.substring_index(value, "@", -1), ".", 1)
     country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?!\d)|[17]|\d\d)[ .-]?", 0)
     octets = [(F.pmod(F.substr(number, F.lit(1 + 5 * i), F.lit(5)).cast("int"), F.lit(254)) + 1).cast("string") for i in range(4)]
@@ -61,9 +69,10 @@ def _surrogate(kind: Column, value: Column, woman: Column, number: Column) -> Co
     ending = F.lit("")
     for script, (hers, his) in _ENDINGS.items():
         ending = F.when(F.lower(value).rlike(f"^[{script}]"), F.when(woman, hers).otherwise(his)).otherwise(ending)
-    return F.when(kind == "email", F.concat(_redrawn(local, number), F.lit("@"), _redrawn(host, F.reverse(number)), F.lit(".example.com"))) \
+    out = F.when(kind == "email", F.concat(_redrawn(local, number), more, F.lit("@"), _redrawn(host, F.reverse(number)), F.lit(".example.com"))) \
         .when(kind == "phone", F.concat(country, _redrawn(F.substr(value, F.length(country) + 1), number))) \
         .when(kind == "address", F.concat_ws(".", *octets)).when(kind == "card", _redrawn(value, number)).otherwise(F.concat(stem, ending))
+    return F.when(kind == "email", out).otherwise(F.concat(out, more))
 
 
 def surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -81,8 +90,8 @@ def surrogates(entities: DataFrame, secret: str) -> DataFrame:
     cores = named.select("kind", "core", "woman").distinct().withColumn("turn", F.lit(0))
     while True:
         number = _number(secret, F.col("kind"), F.col("core"), F.col("woman").cast("string"), F.col("turn").cast("string"))
-        more = F.when((F.col("kind") == "name") & (F.col("turn") > 2), F.lower(_redrawn(F.lit("aa"), F.reverse(number)))).otherwise("")  # short names run out
-        drawn = tables.save(cores.withColumn("surrogate", F.concat(_surrogate(F.col("kind"), F.col("core"), F.col("woman"), number), more)))
+        more = _longer(F.col("kind"), number, F.col("turn"))
+        drawn = tables.save(cores.withColumn("surrogate", _surrogate(F.col("kind"), F.col("core"), F.col("woman"), number, more)))
         first = drawn.groupBy("surrogate").agg(F.min(F.struct("core", "woman")).alias("first"), F.count("*").alias("n")).where("n > 1").select("surrogate", "first")
         taken = named.select(F.col("core").alias("surrogate")).distinct().withColumn("taken", F.lit(True))
         clash = F.coalesce("taken", F.lit(False)) | F.coalesce(F.col("first") != F.struct("core", "woman"), F.lit(False))
