@@ -7,6 +7,7 @@ codes modulo 2**64, taken from prefix sums, so that any span costs two lookups.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 #: Word separators: space, tab, line feed, vertical tab, form feed and carriage return.
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes from which on words get a cryptographic hash, as some long patterns of two letters have equal polynomials.
+_LONG_WORD = 128
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -99,6 +102,9 @@ class Words:
         self.start, self.end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, self.offsets)
         self.hash = byte_hash(self.raw)(self.start, self.end)
+        for i in np.flatnonzero(self.end - self.start >= _LONG_WORD):
+            digest = hashlib.blake2b(self.raw[self.start[i]:self.end[i]], digest_size=8).digest()
+            self.hash[i] = int.from_bytes(digest, "little")
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the run of `size` words from each word on, and whether the run stays in its text."""

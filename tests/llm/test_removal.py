@@ -155,3 +155,13 @@ def test_no_documents(docs):
     for out in (repeated_runs.drop_repeated_runs(none), repeated_bytes.drop_repeated_bytes(none), similar_sets.similar_sets(none),
                 exact_copies.exact_copies(none), repeated_lines.drop_repeated_lines(none)):
         assert Counter(out.collect()) == Counter()
+
+
+def test_long_words_of_two_letters_are_not_taken_for_each_other(spark):
+    # invented words whose polynomials are equal modulo any power of two that fits in 64 bits
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    texts = [" ".join([w, *(f"w{i}" for i in range(1, 13))]) for w in (word, other)]
+    two = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in similar_sets.similar_sets(two).collect()} == {0, 1}
+    assert {r["n_removed"] for r in repeated_runs.drop_repeated_runs(two).collect()} == {0}
