@@ -14,6 +14,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,14 @@ from edgewise.llm.textscan import slices
 from edgewise.operators.saved import SavedTables
 
 CAPACITY = 2048
-_MOST_WORDS = 400_000
+_MOST_WORDS = 500_000
+#: A punctuation mark after a letter or digit. An apostrophe may belong to the letter that follows.
+_MARK = r"([\pL\pN])([!-&(-/:-@\[-`{-~])"
 
 
 class WordTokens:
-    """Token ids of whole texts, for tokenizers in which no token reaches over white space.
+    """Token ids of whole texts, for tokenizers that ignore case and in which no token reaches over white space or
+    from a letter or digit to a punctuation mark.
 
     Each distinct word of a batch goes through the tokenizer once.
     """
@@ -40,25 +44,36 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word in sizes, after adding those that are new."""
+        if len(self.known) > _MOST_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.known]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.known.update(zip(new, count(len(self.known))))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.sizes = np.r_[self.sizes, sizes]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())]
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 offsets of the texts among them; a null text has none."""
-        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
+        apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), _MARK, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(apart))  # ascii_lower can't take a slice of a column
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > _MOST_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype=np.uint32)) for w, e in zip(new, encoded))
-        ids = [self.known[w] for w in distinct] or [np.zeros(0, np.uint32)]
-        sizes = np.array([len(x) for x in ids])
-        begins, at = np.cumsum(sizes) - sizes, np.array(coded.indices)
-        ends = np.r_[0, np.cumsum(sizes[at])]
-        source = np.arange(ends[-1]) + np.repeat(begins[at] - ends[:-1], sizes[at])
+        word = self._numbers(coded.dictionary.to_pylist())[np.array(coded.indices)]
+        sizes = self.sizes[word]
+        ends = np.r_[0, np.cumsum(sizes)]
+        begins = np.cumsum(self.sizes) - self.sizes
+        source = np.arange(ends[-1]) + np.repeat(begins[word] - ends[:-1], sizes)
         lengths = np.array(pc.list_value_length(words), dtype=np.int64)
-        return np.concatenate(ids)[source], ends[np.r_[0, np.cumsum(lengths)]]
+        return self.ids[source], ends[np.r_[0, np.cumsum(lengths)]]
 
 
 @lru_cache(maxsize=2)

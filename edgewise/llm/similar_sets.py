@@ -25,6 +25,8 @@ BLOCK_BYTES = 2 << 20
 _FRAGMENT_COLUMNS = 4096
 _FEW_FRAGMENTS = 40
 _FEW_SHINGLES = 2
+#: Fragment keys that one task matches, some 50 bytes of memory for each.
+_KEYS_A_BUCKET = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +78,8 @@ class Fragments:
 
         known: the keys that more than one set has. The fullest fragment that two similar sets share is among
         the fullest of each, one more than they may have differences. Where it has hardly any shingles it
-        would tie unrelated sets together; a second, independent cut then takes its place. Among many
-        fragments a fuller one is always shared.
+        would tie unrelated sets together; a second, independent cut then takes its place. Sets with many
+        fragments have fuller ones to share, so that the few sparse ones they choose can stay as they are.
         """
         rows, out = [], []
         for use, apart, owner, key, filled in self._classes(hashes, offsets):
@@ -88,7 +90,7 @@ class Fragments:
             rank[order] = np.arange(len(order)) - np.searchsorted(owner, owner)[order]
             chosen = hit & enough[owner] & (rank <= apart[owner])
             few = apart[owner] <= _FEW_FRAGMENTS
-            good = chosen & (filled > np.where(few, _FEW_SHINGLES, 1))
+            good = chosen & (filled > np.where(few, _FEW_SHINGLES, 0))
             again = np.flatnonzero(chosen & ~good & few)
             second, more, _ = _cut(*_members(hashes, offsets, use[owner[again]]), apart[owner[again]] + 1, key[again], again=True)
             rows += [use[owner[good]], use[owner[again]][second]]
@@ -151,7 +153,7 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
     """
     spark = docs.sparkSession
     tables = SavedTables(spark, "similar-sets")
-    parts, buckets = sharing.in_slices(docs, key, text)
+    parts, _ = sharing.in_slices(docs, key, text)
 
     def each(rows: pa.Table):
         for batch in rows.combine_chunks().to_batches():
@@ -169,8 +171,10 @@ def similar_sets(docs: DataFrame, percent: int = 90, width: int = 3, key: str =
     sets = tables.save(sharing.list_slices(parts, describe, "slice long, key long, n long, a long, b long"))
     firsts = sets.where("n > 0").groupBy("n", "a", "b").agg(F.min("key").alias("same"))
     sets = tables.save(sets.join(firsts, ["n", "a", "b"], "left").select("slice", "key", "n", F.coalesce("same", "key").alias("same")))
-    largest = sets.agg(F.max("n")).first()[0] or 0
-    fragments = Fragments(percent, largest)
+    largest, shingles, n_sets = sets.agg(F.max("n"), F.sum("n"), F.count("*")).first()
+    fragments = Fragments(percent, largest or 0)
+    listed = 6 * (100 - percent) * (shingles or 0) // (100 + percent) + 2 * n_sets  # keys of both classes of every set
+    buckets = ceil(listed / _KEYS_A_BUCKET) + 1
     copies = sets.where("key <> same").select("slice", F.col("key").alias("skip"), F.lit(None).cast("binary").alias("hashes"))
 
     def distinct(rows: pa.Table, copied: pa.Table):
