@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,27 +135,29 @@ def sgd(edges: DataFrame, rounds: int = 3, d: int = D, gamma: float = 0.001, lam
 # Alternating least squares
 
 
-def normal_equations(edges: DataFrame | PlacedEdges, factors: DataFrame, solve_for: str, d: int = D) -> DataFrame:
+def normal_equations(edges: DataFrame | PlacedEdges, factors: DataFrame, solve_for: str, d: int = D,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Per vertex of side ``solve_for`` ('item' or 'user'): n, b = sum r*x, a = upper(sum x x^T).
 
-    x is the factor of the opposite endpoint of each edge.
+    x is the factor of the opposite endpoint of each edge. Where ``factors`` holds several models, told apart by the
+    columns ``by``, so does the result.
     """
     key, other = ("dst", "src") if solve_for == "item" else ("src", "dst")
-    trip = edges.join(factors.select(F.col("id").alias(other), F.col("factors").alias("x")), other)
+    trip = edges.join(factors.select(F.col("id").alias(other), *by, F.col("factors").alias("x")), other)
     x, r = F.col("x"), F.col("rating")
     prods = vec.outer_upper(x, d)
     aggs = ([F.count(F.lit(1)).alias("n")]
             + [F.sum(r * x.getItem(k)).alias(f"b{k}") for k in range(d)]
             + [F.sum(p).alias(f"a{j}") for j, p in enumerate(prods)])
-    return (trip.groupBy(key).agg(*aggs)
-            .select(F.col(key).alias("id"), "n", vec.pack("b", d).alias("b"),
+    return (trip.groupBy(key, *by).agg(*aggs)
+            .select(F.col(key).alias("id"), *by, "n", vec.pack("b", d).alias("b"),
                     vec.pack("a", vec.upper_size(d)).alias("a")))
 
 
-def solve_half(eqs: DataFrame, lam: float) -> DataFrame:
+def solve_half(eqs: DataFrame, lam: float | Column, by: tuple[str, ...] = ()) -> DataFrame:
     """(id, factors) solving (A + lam*n*I) y = b for every row of ``eqs``."""
-    ridge = F.lit(lam) * F.col("n")
-    return eqs.select("id", solve_spd(F.col("a"), F.col("b"), ridge).alias("factors"))
+    ridge = (lam if isinstance(lam, Column) else F.lit(lam)) * F.col("n")
+    return eqs.select("id", *by, solve_spd(F.col("a"), F.col("b"), ridge).alias("factors"))
 
 
 def als_step(layout: RatingLayout, d: int = D, lam: float = 0.01) -> Callable[[DataFrame, int], DataFrame]:
@@ -177,6 +180,32 @@ def als(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
     return out
 
 
+def als_models(edges: DataFrame, sizes: tuple[int, ...], ridges: tuple[float, ...], rounds: int = 10,
+               partitions: int | None = None) -> DataFrame:
+    """One least-squares model for each size d with each ridge weight, all trained side by side: (d, reg, id, factors).
+
+    The edges are placed once for all models, and a half-step solves every model's vertices in one job.
+    """
+    layout = RatingLayout(edges, partitions)
+    every_ridge = F.explode(F.lit(list(ridges))).alias("reg")
+
+    def all_sizes(model: Callable[[int], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [model(d).select(F.lit(d).alias("d"), "reg", "id", "factors") for d in sizes])
+
+    def half(known: DataFrame, solve_for: str) -> DataFrame:
+        placed = layout.by_src if solve_for == "item" else layout.by_dst
+        return all_sizes(lambda d: solve_half(normal_equations(placed, known.where(F.col("d") == d), solve_for, d, ("reg",)), F.col("reg"), ("reg",)))
+
+    def step(state: DataFrame, _i: int) -> DataFrame:
+        items = cut(half(state.where(F.pmod(F.col("id"), F.lit(2)) == 0), "item"))
+        return items.unionByName(half(items, "user"))
+
+    state = materialize(all_sizes(lambda d: initial_factors(layout.edges, d).select("id", "factors", every_ridge)))
+    out = run_rounds(state, step, rounds)
+    layout.release()
+    return out
+
+
 # ---------------------------------------------------------------------------
 # SVD++
 

@@ -30,10 +30,11 @@ from edgewise.operators.components import connected_components
 from edgewise.operators.graph import graph_counts
 from edgewise.operators.hops import nearest_start
 from edgewise.operators.iterate import SavedRounds, materialize, runs_folder, scratch_folder
+from edgewise.operators.reach import reach
 from edgewise.plans import factor, rank
 from edgewise.plans.text_loads import follow_lines, load_edge_list, load_ratings, rating_lines
 from edgewise.sources.sink import write_and_read_back, write_result
-from edgewise.sources.tables import read_table, trust_seeds
+from edgewise.sources.tables import follow_edges, read_table, trust_seeds
 from edgewise.streaming.current_follows import current_follows, pair_times
 
 log = logging.getLogger(__name__)
@@ -119,6 +120,11 @@ def current_rank_job(spark: SparkSession, data_dir: str, folder: str | None = No
     return _settled_ranks(materialize(current_follows(times).select("src", "dst")), folder or scratch_folder(spark, "current-rank"), "ranks")
 
 
+def post_reach_job(spark: SparkSession, data_dir: str, folder: str | None = None, hops: int = 3) -> DataFrame:
+    """About how many accounts see an account's post when its followers pass it on, ``hops`` times in all (id, reach)."""
+    return write_and_read_back(reach(follow_edges(spark, data_dir), hops), f"{folder or scratch_folder(spark, 'post-reach')}/result")
+
+
 def components_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Edge-list text -> validated follow graph -> groups of accounts that follows connect (id, component, size)."""
     folder = folder or scratch_folder(spark, "components-job")
