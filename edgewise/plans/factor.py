@@ -23,14 +23,16 @@ copied to each (``operators.placement``). The per-round shuffles are the message
 aggregations, which run with partial aggregation (blockbuster items and heavy
 users collapse on the map side). Vector sums are d plain ``sum`` aggregates
 (and d(d+1)/2 for the Gram matrix), so everything except the d x d solve stays
-in generated JVM code; the solve runs as an Arrow-batched pandas UDF.
+in generated JVM code; the solve runs as an Arrow-batched pandas UDF. The same
+hundreds of column expressions serve every round, so they are built once for
+each setting.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,16 +99,26 @@ def prediction(u: Column, q: Column, d: int, lo: float, hi: float) -> Column:
     return clamp(vec.dot(u, q, d), lo, hi)
 
 
-def sgd_updates(trip: DataFrame, d: int, gamma: float, lam: float, lo: float, hi: float) -> DataFrame:
-    """Summed per-vertex updates (id, g0..g{d-1}) from triplets with src_f and dst_f."""
+@cache
+def _sgd_messages(d: int, gamma: float, lam: float, lo: float, hi: float) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """An edge's error, and the messages to its source and its destination, which read the error as a column."""
     u, q = F.col("src_f"), F.col("dst_f")
-    # The error is computed once per edge; the 2d messages read it as a column.
-    trip = trip.select("src", "dst", "src_f", "dst_f",
-                       (F.col("rating") - prediction(u, q, d, lo, hi)).alias("_err"))
     err = F.col("_err")
     to_src = {f"g{k}": F.lit(gamma) * (err * q.getItem(k) - F.lit(lam) * u.getItem(k)) for k in range(d)}
     to_dst = {f"g{k}": F.lit(gamma) * (err * u.getItem(k) - F.lit(lam) * q.getItem(k)) for k in range(d)}
-    return aggregate_messages(trip, to_src=to_src, to_dst=to_dst)
+    return (F.col("rating") - prediction(u, q, d, lo, hi)).alias("_err"), to_src, to_dst
+
+
+def sgd_updates(trip: DataFrame, d: int, gamma: float, lam: float, lo: float, hi: float) -> DataFrame:
+    """Summed per-vertex updates (id, g0..g{d-1}) from triplets with src_f and dst_f."""
+    err, to_src, to_dst = _sgd_messages(d, gamma, lam, lo, hi)
+    return aggregate_messages(trip.select("src", "dst", "src_f", "dst_f", err), to_src=to_src, to_dst=to_dst)
+
+
+@cache
+def _plus(col: str, prefix: str, d: int) -> Column:
+    """The vector ``col`` plus the summed updates prefix0..prefix{d-1}, where there are any."""
+    return F.array(*[F.col(col).getItem(k) + F.coalesce(F.col(f"{prefix}{k}"), F.lit(0.0)) for k in range(d)]).alias(col)
 
 
 def sgd_step(layout: RatingLayout, d: int = D, gamma: float = 0.001, lam: float = 0.001,
@@ -115,9 +127,7 @@ def sgd_step(layout: RatingLayout, d: int = D, gamma: float = 0.001, lam: float
         trip = (layout.triplets(_side(state, "src", "src_", ["factors"]), _side(state, "dst", "dst_", ["factors"]))
                 .withColumnRenamed("src_factors", "src_f").withColumnRenamed("dst_factors", "dst_f"))
         g = sgd_updates(trip, d, gamma, lam, lo, hi)
-        new = F.array(*[F.col("factors").getItem(k) + F.coalesce(F.col(f"g{k}"), F.lit(0.0))
-                        for k in range(d)])
-        return state.join(g, "id", "left").select("id", new.alias("factors"))
+        return state.join(g, "id", "left").select("id", _plus("factors", "g", d))
     return step
 
 
@@ -126,7 +136,7 @@ def sgd(edges: DataFrame, rounds: int = 3, d: int = D, gamma: float = 0.001, lam
     """Full-batch gradient factorization: (id, factors) for every vertex."""
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out = run_rounds(state, sgd_step(layout, d, gamma, lam, lo, hi), rounds)
+    out = run_rounds(state, sgd_step(layout, d, gamma, lam, lo, hi), rounds, partitions=layout.n)
     layout.release()
     return out
 
@@ -135,6 +145,16 @@ def sgd(edges: DataFrame, rounds: int = 3, d: int = D, gamma: float = 0.001, lam
 # Alternating least squares
 
 
+@cache
+def _equation_columns(d: int) -> tuple[list[Column], list[Column]]:
+    """The sums over a vertex's edges (x, rating) that make up its normal equations, and those sums packed as b and a."""
+    x, r = F.col("x"), F.col("rating")
+    sums = ([F.count(F.lit(1)).alias("n")]
+            + [F.sum(r * x.getItem(k)).alias(f"b{k}") for k in range(d)]
+            + [F.sum(p).alias(f"a{j}") for j, p in enumerate(vec.outer_upper(x, d))])
+    return sums, [vec.pack("b", d).alias("b"), vec.pack("a", vec.upper_size(d)).alias("a")]
+
+
 def normal_equations(edges: DataFrame | PlacedEdges, factors: DataFrame, solve_for: str, d: int = D,
                      by: tuple[str, ...] = ()) -> DataFrame:
     """Per vertex of side ``solve_for`` ('item' or 'user'): n, b = sum r*x, a = upper(sum x x^T).
@@ -144,14 +164,8 @@ def normal_equations(edges: DataFrame | PlacedEdges, factors: DataFrame, solve_f
     """
     key, other = ("dst", "src") if solve_for == "item" else ("src", "dst")
     trip = edges.join(factors.select(F.col("id").alias(other), *by, F.col("factors").alias("x")), other)
-    x, r = F.col("x"), F.col("rating")
-    prods = vec.outer_upper(x, d)
-    aggs = ([F.count(F.lit(1)).alias("n")]
-            + [F.sum(r * x.getItem(k)).alias(f"b{k}") for k in range(d)]
-            + [F.sum(p).alias(f"a{j}") for j, p in enumerate(prods)])
-    return (trip.groupBy(key, *by).agg(*aggs)
-            .select(F.col(key).alias("id"), *by, "n", vec.pack("b", d).alias("b"),
-                    vec.pack("a", vec.upper_size(d)).alias("a")))
+    sums, packed = _equation_columns(d)
+    return trip.groupBy(key, *by).agg(*sums).select(F.col(key).alias("id"), *by, "n", *packed)
 
 
 def solve_half(eqs: DataFrame, lam: float | Column, by: tuple[str, ...] = ()) -> DataFrame:
@@ -175,7 +189,7 @@ def als(edges: DataFrame, rounds: int = 3, d: int = D, lam: float = 0.01,
     """Alternating least squares with ridge lam * own rating count: (id, factors)."""
     layout = RatingLayout(edges, partitions)
     state = materialize(layout.place(initial_factors(edges, d)))
-    out = run_rounds(state, als_step(layout, d, lam), rounds)
+    out = run_rounds(state, als_step(layout, d, lam), rounds, partitions=layout.n)
     layout.release()
     return out
 
@@ -255,15 +269,13 @@ def refresh_users(edges_by_dst: DataFrame | PlacedEdges, state: DataFrame, d: in
 SVDPP_RATES = {"gamma1": 0.007, "gamma2": 0.007, "gamma6": 0.005, "gamma7": 0.015}
 
 
-def svdpp_updates(trip: DataFrame, mu: float, d: int = D, lo: float = 0.0, hi: float = 5.0,
-                  gamma1: float = 0.007, gamma2: float = 0.007, gamma6: float = 0.005,
-                  gamma7: float = 0.015) -> DataFrame:
-    """Summed per-vertex updates (id, p0.., y0.., db) from triplets carrying u_* and i_* state."""
+@cache
+def _svdpp_messages(mu: float, d: int, lo: float, hi: float, gamma1: float, gamma2: float, gamma6: float,
+                    gamma7: float) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """An edge's error, and the messages to its user and its item, which read the error as a column."""
     p, u2, bu, nu = F.col("u_v1"), F.col("u_v2"), F.col("u_bias"), F.col("u_norm")
     q, y, bi = F.col("i_v1"), F.col("i_v2"), F.col("i_bias")
     pred = clamp(F.lit(mu) + bu + bi + vec.dot(q, u2, d), lo, hi)
-    trip = trip.select("src", "dst", "u_v1", "u_v2", "u_bias", "u_norm", "i_v1", "i_v2", "i_bias",
-                       (F.col("rating") - pred).alias("_err"))
     err = F.col("_err")
     g2, g7 = F.lit(gamma2), F.lit(gamma7)
     upd_y = [g2 * (err * nu * q.getItem(k) - g7 * y.getItem(k)) for k in range(d)]
@@ -273,6 +285,15 @@ def svdpp_updates(trip: DataFrame, mu: float, d: int = D, lo: float = 0.0, hi: f
     to_dst = {**{f"p{k}": g2 * (err * u2.getItem(k) - g7 * q.getItem(k)) for k in range(d)},
               **{f"y{k}": upd_y[k] for k in range(d)},
               "db": F.lit(gamma1) * (err - F.lit(gamma6) * bi)}
+    return (F.col("rating") - pred).alias("_err"), to_src, to_dst
+
+
+def svdpp_updates(trip: DataFrame, mu: float, d: int = D, lo: float = 0.0, hi: float = 5.0,
+                  gamma1: float = 0.007, gamma2: float = 0.007, gamma6: float = 0.005,
+                  gamma7: float = 0.015) -> DataFrame:
+    """Summed per-vertex updates (id, p0.., y0.., db) from triplets carrying u_* and i_* state."""
+    err, to_src, to_dst = _svdpp_messages(mu, d, lo, hi, gamma1, gamma2, gamma6, gamma7)
+    trip = trip.select("src", "dst", "u_v1", "u_v2", "u_bias", "u_norm", "i_v1", "i_v2", "i_bias", err)
     return aggregate_messages(trip, to_src=to_src, to_dst=to_dst)
 
 
@@ -294,12 +315,8 @@ def svdpp_step(layout: RatingLayout, mu: float, d: int = D, lo: float = 0.0, hi:
     def step(state: DataFrame, _i: int) -> DataFrame:
         refreshed = cut(refresh_users(layout.by_dst, state, d))
         upd = svdpp_updates(layout.triplets(*svdpp_sides(refreshed)), mu, d, lo, hi, **rates)
-
-        def plus(col: str, prefix: str) -> Column:
-            return F.array(*[F.col(col).getItem(k) + F.coalesce(F.col(f"{prefix}{k}"), F.lit(0.0))
-                             for k in range(d)])
         return (refreshed.join(upd, "id", "left")
-                .select("id", plus("v1", "p").alias("v1"), plus("v2", "y").alias("v2"),
+                .select("id", _plus("v1", "p", d), _plus("v2", "y", d),
                         (F.col("bias") + F.coalesce(F.col("db"), F.lit(0.0))).alias("bias"), "norm"))
     return step
 
@@ -310,7 +327,7 @@ def svdpp(edges: DataFrame, rounds: int = 2, d: int = D, lo: float = 0.0, hi: fl
     layout = RatingLayout(edges, partitions)
     mu = mean_rating(layout.edges)
     state = materialize(layout.place(svdpp_initial(layout.edges, mu, d)))
-    out = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds)
+    out = run_rounds(state, svdpp_step(layout, mu, d, lo, hi, **rates), rounds, partitions=layout.n)
     layout.release()
     return out, mu
 
@@ -349,7 +366,7 @@ def saved_factor_run(model: str, edges: DataFrame, folder: str, rounds: int, *,
     else:
         raise ValueError(f"unknown model {model!r}")
     state, done = run_saved(saved, initial, step, rounds, save_every=save_every,
-                            stop_after=stop_after, prepare=layout.place)
+                            stop_after=stop_after, prepare=layout.place, partitions=layout.n)
     layout.release()
     return state, done, mu, saved
 
