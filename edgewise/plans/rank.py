@@ -11,7 +11,7 @@ carries weight 1/o(src); M(v) = sum over edges into v of state(src) * weight.
   so such vertices grow linearly, and ``zero`` mode gives reset * score(v).
 * Accumulating rank: x0 = 2 * reset; each superstep a receiving vertex adds
   (1 - reset) * (sum of x(src) * weight) to x; see operators.pregel for the
-  active-set rules.
+  active-set rules. A run whose messages end keeps its values.
 
 Runs of static rank keep the edges as blocks of arrays (``operators.blocks``). A
 round is one stage: every block adds up the ranks that its edges carry to each
@@ -31,9 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.blocks import LinkBlocks, Sent, Work, at_targets, group_sums, to_targets
-from edgewise.operators.graph import edge_weights, vertex_ids
+from edgewise.operators.graph import vertex_ids
 from edgewise.operators.iterate import SavedRounds, cut, run_key, run_saved
-from edgewise.operators.pregel import pregel
 
 RESET = 0.15
 #: Rounds that run as one Spark job.
@@ -171,10 +170,28 @@ def accumulating_rank(edges: DataFrame, supersteps: int = 6, reset: float = RESE
     Start x = 2 * reset (the reset value plus the initial message applied to
     every vertex). With ``tol`` an edge sends only while x(src) > tol.
     """
-    w = edge_weights(edges)
-    verts = vertex_ids(edges).select("id", F.lit(2 * reset).alias("x"))
-    send = F.col("src_x") * F.col("weight")
-    send_when = None if tol is None else F.col("src_x") > F.lit(tol)
-    out = pregel(w, verts, max_iter=supersteps, direction=direction, send=send, send_when=send_when,
-                 vprog={"x": F.col("x") + F.lit(1.0 - reset) * F.col("msg")}, partitions=partitions)
-    return out.select("id", F.col("x").alias("rank"))
+    if direction not in ("out", "either"):
+        raise ValueError(f"direction must be 'out' or 'either', not {direction!r}")
+    links, either = LinkBlocks(edges, n=partitions), direction == "either"
+
+    def send(block: dict, own: dict, _received: dict) -> tuple[dict, Sent]:
+        """Sum and number of the messages from active sources; for 'either', then those from all sources."""
+        source, x = block["source"], own["x"][block["home"]]
+        sends = np.ones(len(x), bool) if tol is None else x > tol
+        live = sends & own["active"][block["home"]]
+        share = x / np.bincount(source, minlength=len(x))
+        messages = np.column_stack([part for who in ([live, sends] if either else [live]) for part in (np.where(who, share, 0.0), who)])
+        return own, to_targets(block, group_sums(messages[source], block["begins"]))
+
+    def receive(block: dict, own: dict, received: dict) -> tuple[dict, Sent]:
+        heard = at_targets(block, received, (4 if either else 2,))
+        if either:  # an active vertex hears from all its sources
+            heard = np.where(own["active"][:, None], heard[:, 2:], heard[:, :2])
+        return send(block, {"x": own["x"] + (1.0 - reset) * heard[:, 0], "active": heard[:, 1] > 0}, {})
+
+    start = links.state(vertex_ids(edges).select("id", F.lit(2 * reset).alias("x"), F.lit(True).alias("active")))
+    state = links.run(start, [send, *[receive] * supersteps])
+    out = cut(links.table(state, "id long, x double").withColumnRenamed("x", "rank"))
+    state.unpersist()
+    links.release()
+    return out
