@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from edgewise.operators.solve import solve_rows
 from edgewise.plans import factor, rank
 from tests import brute
 from tests.compare import assert_same_rows
@@ -39,8 +40,33 @@ def test_trustrank_of_many_rounds(spark, follows):
     assert_same_rows(rank.trustrank(spark.createDataFrame(follows), given, 150, partitions=3), brute.trustrank(follows, seeds, 150), ["id"], rel=1e-11)
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
 @pytest.mark.parametrize("model", ["sgd", "als", "svdpp"])
-def test_factors_of_many_rounds(spark, ratings, model, tmp_path):
-    got = factor.saved_factor_run(model, spark.createDataFrame(ratings), str(tmp_path), 60, partitions=3)[0]
+def test_factors_of_many_rounds(spark, ratings, model, partitions, tmp_path):
+    got = factor.saved_factor_run(model, spark.createDataFrame(ratings), str(tmp_path), 60, partitions=partitions)[0]
     expected = brute.svdpp(ratings, 60)[0].drop(columns="mu") if model == "svdpp" else getattr(brute, model)(ratings, 60)
     assert_same_rows(got.withColumnRenamed("id", "vertex_id"), expected, ["vertex_id"], rel=1e-6, abs_=1e-8)
+
+
+def test_rounds_of_a_single_block_share_a_stage(spark, follows):
+    run = rank.RankRounds(spark.createDataFrame(follows), partitions=1)
+    run.start()
+    spark.sparkContext.setJobGroup("rounds", "60 rounds")
+    run.advance(60)
+    tracker = spark.sparkContext.statusTracker()
+    ran = {s for job in tracker.getJobIdsForGroup("rounds") for s in tracker.getJobInfo(job).stageIds if (i := tracker.getStageInfo(s)) and i.numCompletedTasks}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(ran) < 10
+
+
+def test_systems_solved_side_by_side():
+    rng = np.random.default_rng(7)
+    x, b, ridge = rng.normal(size=(9000, 5, 3)), rng.normal(size=(9000, 3)), rng.uniform(0.01, 1, 9000)
+    matrix = x.transpose(0, 2, 1) @ x
+    matrix[5], matrix[6], ridge[5:7] = 0.0, [[0, 1, 0], [1, 0, 0], [0, 0, 1]], 0.0  # no solution; one that needs rows exchanged
+    rows, columns = np.triu_indices(3)
+    got = solve_rows(matrix[:, rows, columns], b, ridge)
+    assert np.isnan(got[5]).all()
+    keep = np.arange(9000) != 5
+    expected = np.linalg.solve((matrix + ridge[:, None, None] * np.eye(3))[keep], b[keep, :, None])[:, :, 0]
+    np.testing.assert_allclose(got[keep], expected, rtol=1e-8)
