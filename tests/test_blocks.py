@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from edgewise.operators.blocks import LinkBlocks, arrays, joined
 from edgewise.operators.solve import solve_rows
 from edgewise.plans import factor, rank
 from tests import brute
@@ -70,3 +71,12 @@ def test_systems_solved_side_by_side():
     keep = np.arange(9000) != 5
     expected = np.linalg.solve((matrix + ridge[:, None, None] * np.eye(3))[keep], b[keep, :, None])[:, :, 0]
     np.testing.assert_allclose(got[keep], expected, rtol=1e-8)
+
+
+def test_each_task_deals_a_block_one_record_and_no_row_is_lost(spark):
+    rows = spark.range(0, 10_000, numPartitions=2).selectExpr("id", "id * 0.5D as half")
+    blocks = arrays(rows, "id", 3, "rows").groupByKey(3).mapValues(list).collect()
+    assert len(blocks) == 3 and all(len(found) == 2 for _, found in blocks)
+    parts = [joined(dict(found), "rows") for _, found in blocks]
+    ids = np.concatenate([p["id"] for p in parts])
+    assert sorted(ids) == list(range(10_000)) and (np.concatenate([p["half"] for p in parts]) == ids / 2).all()
