@@ -80,3 +80,15 @@ def test_each_task_deals_a_block_one_record_and_no_row_is_lost(spark):
     parts = [joined(dict(found), "rows") for _, found in blocks]
     ids = np.concatenate([p["id"] for p in parts])
     assert sorted(ids) == list(range(10_000)) and (np.concatenate([p["half"] for p in parts]) == ids / 2).all()
+
+
+def test_a_source_with_few_ratings_takes_a_system_of_as_many_unknowns(spark, monkeypatch):
+    edges = pd.DataFrame({"src": [2, 4, 4, *[6] * 9], "dst": [1, 1, 3, *range(1, 19, 2)], "rating": np.linspace(1, 5, 12)})
+    block = LinkBlocks(spark.createDataFrame(edges), "rating", 1).blocks.first()[1][1]
+    vectors, sizes = np.random.default_rng(3).random((9, 8)), []
+    monkeypatch.setattr(factor, "solve_rows", lambda a, b, ridge: sizes.append(b.shape) or solve_rows(a, b, ridge))
+    solved = factor._solve_sources(block, vectors, 0.01)
+    assert [s for s in sizes if s[0]] == [(1, 1), (1, 2), (1, 8)]
+    for found, (_, own) in zip(solved, edges.groupby("src")):
+        x = vectors[own["dst"] // 2]
+        np.testing.assert_allclose(found, np.linalg.solve(x.T @ x + 0.01 * len(own) * np.eye(8), x.T @ own["rating"]), rtol=1e-8)
