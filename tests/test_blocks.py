@@ -92,3 +92,13 @@ def test_a_source_with_few_ratings_takes_a_system_of_as_many_unknowns(spark, mon
     for found, (_, own) in zip(solved, edges.groupby("src")):
         x = vectors[own["dst"] // 2]
         np.testing.assert_allclose(found, np.linalg.solve(x.T @ x + 0.01 * len(own) * np.eye(8), x.T @ own["rating"]), rtol=1e-8)
+
+
+def test_an_svdpp_round_sends_an_item_only_what_differs_between_its_ratings(spark, ratings):
+    links = LinkBlocks(spark.createDataFrame(ratings), "rating", 1)
+    run = factor.svdpp_rounds(links, 2.5)
+    run.start()
+    block, own = links.blocks.first()[1][1], run.state.first()[1][1]
+    own, sent = run.opening(block, own, {})
+    _, sent = run.works[0](block, own, dict(sent))
+    assert [sums.shape for _, sums in sent] == [(ratings["dst"].nunique(), 8 + 3)]
