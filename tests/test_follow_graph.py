@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise.operators.graph import graph_counts
 from edgewise.plans import follow_graph as fg
 from tests.compare import assert_same_rows, duck
 
@@ -61,3 +62,9 @@ def test_roundtrip_twice_same_contents(spark, small_dir, tmp_path):
     once = fg.follow_out_degree_roundtrip(spark, small_dir, folder).collect()
     twice = fg.follow_out_degree_roundtrip(spark, small_dir, folder).collect()
     assert sorted(once) == sorted(twice)
+
+
+def test_counting_a_graph_copies_no_edge_for_each_count(spark):
+    got = graph_counts(spark.createDataFrame([(1, 2), (1, 2), (2, 2), (3, 1)], "src long, dst long"))
+    assert tuple(got.first()) == (3, 4, 1, 3)
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
