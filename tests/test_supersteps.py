@@ -41,6 +41,15 @@ def test_nearest_start_on_chains_loops_and_random_graphs(spark, seed):
     assert len(rows) == len({r["id"] for r in rows}) and {r["id"]: (r["hops"], r["start"]) for r in rows} == breadth_first(edges, starts)
 
 
+def test_a_search_over_a_long_chain_takes_fewer_jobs_than_hops(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    spark.sparkContext.setJobGroup("chain", "40 hops")
+    got = nearest_start(edges, spark.createDataFrame([(0,)], "id long"), partitions=3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 40 and sorted(tuple(r) for r in got.collect()) == [(i, i, 0) for i in range(41)]
+
+
 def plain_exchange(edges, x, direction, steps):
     """The same supersteps as below over dictionaries."""
     active = set(x)
