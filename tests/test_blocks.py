@@ -102,3 +102,22 @@ def test_an_svdpp_round_sends_an_item_only_what_differs_between_its_ratings(spar
     own, sent = run.opening(block, own, {})
     _, sent = run.works[0](block, own, dict(sent))
     assert [sums.shape for _, sums in sent] == [(ratings["dst"].nunique(), 8 + 3)]
+
+
+@pytest.mark.parametrize("model", ["als", "svdpp"])
+def test_what_is_made_anew_in_a_round_does_not_travel_between_its_steps(spark, ratings, model):
+    links = LinkBlocks(spark.createDataFrame(ratings), "rating", 1)
+    run = factor.als_rounds(links) if model == "als" else factor.svdpp_rounds(links, 2.5)
+    run.start()
+    block, own = links.blocks.first()[1][1], run.state.first()[1][1]
+    own, sent = run.opening(block, own, {})
+    for work in run.works:
+        own, sent = work(block, own, dict(sent))
+        assert len(own.get("v2" if model == "svdpp" else "factors", ())) <= ratings["dst"].nunique()
+
+
+def test_a_state_made_in_blocks_equals_the_table(spark, ratings):
+    edges = spark.createDataFrame(ratings)
+    run = factor.svdpp_rounds(LinkBlocks(edges, "rating", 3), 2.5)
+    run.start()
+    assert_same_rows(run.table(), factor.svdpp_initial(edges, 2.5).toPandas(), ["id"], rel=1e-12)
