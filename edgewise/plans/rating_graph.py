@@ -349,8 +349,8 @@ def _score_probes(spark: SparkSession, data_dir: str, users: DataFrame, items: D
 def als_probe_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probes scored by the 3-round least-squares model: prediction and error."""
     model = als(spark, data_dir)
-    users = model.select(F.col("vertex_id").alias("src"), F.col("factors").alias("u_f"))
-    items = model.select(F.col("vertex_id").alias("dst"), F.col("factors").alias("i_f"))
+    users = model.where("vertex_id % 2 = 0").select(F.col("vertex_id").alias("src"), F.col("factors").alias("u_f"))
+    items = model.where("vertex_id % 2 <> 0").select(F.col("vertex_id").alias("dst"), F.col("factors").alias("i_f"))
     pred = factor.prediction(F.col("u_f"), F.col("i_f"), D, 0.0, 5.0)
     return _score_probes(spark, data_dir, users, items, pred)
 
@@ -438,8 +438,8 @@ def svdpp(spark: SparkSession, data_dir: str, rounds: int = FEW_ROUNDS_SVDPP) ->
 def svdpp_probe_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probes scored by the two-round SVD++ model: prediction and error."""
     state, mu = _svdpp_model(spark, data_dir, FEW_ROUNDS_SVDPP)
-    users = state.select(F.col("id").alias("src"), F.col("v2").alias("u_v2"), F.col("bias").alias("u_b"))
-    items = state.select(F.col("id").alias("dst"), F.col("v1").alias("i_v1"), F.col("bias").alias("i_b"))
+    users = state.where("id % 2 = 0").select(F.col("id").alias("src"), F.col("v2").alias("u_v2"), F.col("bias").alias("u_b"))
+    items = state.where("id % 2 <> 0").select(F.col("id").alias("dst"), F.col("v1").alias("i_v1"), F.col("bias").alias("i_b"))
     pred = factor.clamp(F.lit(mu) + F.col("u_b") + F.col("i_b") + vec.dot(F.col("i_v1"), F.col("u_v2"), D),
                         0.0, 5.0)
     return _score_probes(spark, data_dir, users, items, pred)
